@@ -32,17 +32,21 @@ from rill.functions import (
 )
 from rill.functions import json as J
 
-CAR_SCHEMA = T._parse_datatype_string(
-    "Name STRING, Miles_per_Gallon DOUBLE, Cylinders BIGINT, Displacement DOUBLE, Horsepower BIGINT, "
-    "Weight_in_lbs BIGINT, Acceleration DOUBLE, Year STRING, Origin STRING"
-)
-PERSON_SCHEMA = T._parse_datatype_string(
-    "id INT, firstName STRING, middleName STRING, lastName STRING, gender STRING, birthDate DATE, "
-    "ssn STRING, salary INT"
-)
-PRICE_SCHEMA = T._parse_datatype_string("company STRING, date DATE, value DOUBLE")
-BAND_SCHEMA = T._parse_datatype_string("id BIGINT, name STRING, hometown STRING, year BIGINT")
-PLAYER_SCHEMA = T._parse_datatype_string("id BIGINT, name STRING, guitars ARRAY<BIGINT>, band BIGINT")
+
+
+def _record(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, kind, True) for name, kind in fields])
+
+
+_S, _L, _D, _I = T.StringType(), T.LongType(), T.DoubleType(), T.IntegerType()
+CAR_SCHEMA = _record(("Name", _S), ("Miles_per_Gallon", _D), ("Cylinders", _L), ("Displacement", _D),
+                     ("Horsepower", _L), ("Weight_in_lbs", _L), ("Acceleration", _D), ("Year", _S),
+                     ("Origin", _S))
+PERSON_SCHEMA = _record(("id", _I), ("firstName", _S), ("middleName", _S), ("lastName", _S),
+                        ("gender", _S), ("birthDate", T.DateType()), ("ssn", _S), ("salary", _I))
+PRICE_SCHEMA = _record(("company", _S), ("date", T.DateType()), ("value", _D))
+BAND_SCHEMA = _record(("id", _L), ("name", _S), ("hometown", _S), ("year", _L))
+PLAYER_SCHEMA = _record(("id", _L), ("name", _S), ("guitars", T.ArrayType(_L, True)), ("band", _L))
 
 CAR_COLUMNS = [f.name for f in CAR_SCHEMA.fields]
 PERSON_COLUMNS = [f.name for f in PERSON_SCHEMA.fields]

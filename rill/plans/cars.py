@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rill.operators import aggregates as A
 from rill.operators import records as R
 from rill.operators import transforms as X
+from rill.plans import _sql as Q
 from rill.plans._common import run_append, run_complete
 from rill.sources.tables import read_table, stream_table
 from rill.streaming import jdbc, rows, sinks
@@ -25,6 +26,51 @@ from rill.streaming.topics import topic_sink
 LINE_KEYS = ["file_name", "modified_at", "line_no"]
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
+# DuckDB statements of what the jobs return, over the input tables as views.
+DECODED_CARS_SQL = f"""
+SELECT {Q.json_columns("line", Q.CAR_FIELDS)}
+FROM car_lines
+WHERE {Q.not_blank("line")}
+"""
+
+CAR_REJECTS_SQL = f"""
+SELECT file_name, line_no, line, reason FROM (
+  SELECT file_name, line_no, line,
+         CASE WHEN NOT {Q.is_object("line")} THEN 'not_json'
+              WHEN {Q.json_kind("line", "Name")} IS DISTINCT FROM 'VARCHAR' THEN 'no_name'
+              WHEN {" OR ".join(Q.json_wrong_type("line", k, t) for k, t in Q.CAR_FIELDS[1:])} THEN 'bad_type'
+         END AS reason
+  FROM car_lines)
+WHERE reason IS NOT NULL
+"""
+
+CAR_NAMES_SQL = f"SELECT Name FROM ({DECODED_CARS_SQL})"
+
+POWERFUL_CARS_SQL = f"SELECT * FROM ({DECODED_CARS_SQL}) WHERE coalesce(Horsepower, 0) > 140"
+
+AVG_POWERFUL_HORSEPOWER_SQL = f"""
+SELECT avg(Horsepower)::DOUBLE AS avg_horsepower FROM ({DECODED_CARS_SQL}) WHERE coalesce(Horsepower, 0) > 140
+"""
+
+CARS_BY_ORIGIN_SQL = f"SELECT Origin, count(*) AS count FROM ({DECODED_CARS_SQL}) GROUP BY Origin"
+
+CARS_TABLE_SQL = DECODED_CARS_SQL
+
+HORSEPOWER_STORE_SQL = f"""
+WITH fed AS (
+  SELECT {Q.json_field("line", "Name", "string")} AS Name,
+         {Q.json_field("line", "Horsepower", "bigint")} AS Horsepower,
+         modified_at, file_name, line_no
+  FROM car_lines WHERE {Q.not_blank("line")}),
+latest AS (
+  SELECT Name, Horsepower FROM fed
+  WHERE Name IS NOT NULL AND (Horsepower IS NULL OR Horsepower BETWEEN {-(2**31)} AND {2**31 - 1})
+  QUALIFY row_number() OVER (PARTITION BY Name ORDER BY modified_at DESC, file_name DESC, line_no DESC) = 1)
+SELECT Name, CAST(Horsepower AS INTEGER) AS Horsepower FROM latest
+UNION ALL
+SELECT Name, Horsepower FROM car_registry WHERE Name NOT IN (SELECT Name FROM latest)
+"""
+
 
 def car_stream(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     """Decoded cars as a stream; fails at start if the nine columns are not all there."""

@@ -7,6 +7,7 @@ every executor and a restarted driver see the same files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from dataclasses import dataclass, field
 
@@ -15,15 +16,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is set."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be set (``spark.checkpoint.dir``); the call raises
+    otherwise. A session on a ``local`` master runs every task on one
+    machine, so there a folder of that machine is shared by all executors
+    and one is made and set when none is.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no shared checkpoint folder: start Spark with spark.checkpoint.dir "
-            "set to a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no shared checkpoint folder: start Spark with spark.checkpoint.dir "
+                "set to a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rill-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
