@@ -55,11 +55,16 @@ def batch_folder_sink(df: DataFrame, root: str, *, fmt: str = "parquet",
     """Write each micro-batch into its own folder ``<root>/batch_id=<n>``.
 
     Rewriting a batch replaces its folder. ``transform`` runs on the batch
-    as a static DataFrame first (for example a per-batch aggregate).
+    as a static DataFrame first (for example a per-batch aggregate). With
+    ``partition_by`` the batch is hash-partitioned on those columns first,
+    so each sub-folder is written by exactly one task (one file per folder)
+    and many sub-folders are written in parallel rather than by one task.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
+        if partition_by:
+            out = out.repartition(*partition_by)
         w = out.write.mode("overwrite").format(fmt)
         if partition_by:
             w = w.partitionBy(*partition_by)
