@@ -24,24 +24,29 @@ _ALLOWED = {
 _CAST = {"bigint": "BIGINT", "double": "DOUBLE", "bigint[]": "BIGINT[]"}
 
 
+def valid_json(text: str) -> str:
+    """``text`` when it is valid JSON, else null, so JSON functions never see bad input."""
+    return f"(CASE WHEN json_valid({text}) THEN {text} END)"
+
+
 def is_object(text: str) -> str:
     """True for a complete JSON object, false for anything else, blank included."""
-    return f"coalesce(json_valid({text}) AND json_type({text}) = 'OBJECT', false)"
+    return f"coalesce(json_type({valid_json(text)}) = 'OBJECT', false)"
 
 
 def json_kind(text: str, key: str) -> str:
     """The JSON type of member ``key`` of an object; null when absent or not an object."""
     path = f"'$.\"{key}\"'"
-    return f"(CASE WHEN {is_object(text)} THEN json_type({text}, {path}) END)"
+    return f"(CASE WHEN {is_object(text)} THEN json_type({valid_json(text)}, {path}) END)"
 
 
 def json_field(text: str, key: str, kind: str) -> str:
     """A JSON member taken only when its JSON type suits ``kind``."""
     path = f"'$.\"{key}\"'"
     if kind == "string":
-        value = f"json_extract_string({text}, {path})"
+        value = f"json_extract_string({valid_json(text)}, {path})"
     else:
-        value = f"TRY_CAST(json_extract({text}, {path}) AS {_CAST[kind]})"
+        value = f"TRY_CAST(json_extract({valid_json(text)}, {path}) AS {_CAST[kind]})"
     return f"(CASE WHEN {json_kind(text, key)} IN {_ALLOWED[kind]} THEN {value} END)"
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rill.functions import epoch_second, lenient_int, second_start
 from rill.operators import aggregates as A
 from rill.operators import transforms as X
+from rill.plans import _sql as Q
 from rill.plans._common import run_append, run_complete, run_per_batch
 from rill.sources.tables import stream_table
 from rill.streaming import sinks
@@ -23,6 +24,36 @@ from rill.streaming.keyed import KeyedTable
 from rill.streaming.topics import topic_sink
 
 
+# DuckDB statements of what the jobs return, over the input tables as views.
+SHORT_LINES_SQL = "SELECT value FROM text_lines WHERE length(value) <= 5"
+
+LINE_COUNT_SQL = "SELECT count(*) AS lineCount FROM text_lines"
+
+_NUMBERS_SQL = f"SELECT {Q.lenient_int('value')} AS n FROM text_lines"
+
+NUMBER_SUM_SQL = f"SELECT sum(n)::BIGINT AS agg_so_far FROM ({_NUMBERS_SQL})"
+
+NUMBER_STATS_SQL = f"""
+SELECT count(n) AS n_numbers, min(n) AS min_value, max(n) AS max_value, avg(n)::DOUBLE AS avg_value
+FROM ({_NUMBERS_SQL})
+"""
+
+NAME_COUNTS_SQL = "SELECT value AS name, count(*) AS count FROM text_lines GROUP BY value"
+
+_TOKENS_SQL = f"""
+SELECT date_trunc('second', received_at) AS batch_start, unnest({Q.java_tokens("value")}) AS word
+FROM text_lines
+"""
+
+WORD_COUNTS_SQL = f"SELECT word, count(*) AS count FROM ({_TOKENS_SQL}) WHERE word <> '' GROUP BY word"
+
+WORD_BATCHES_SQL = f"SELECT batch_start, word FROM ({_TOKENS_SQL})"
+
+BATCH_WORD_COUNTS_SQL = f"""
+SELECT batch_start, word, count(*) AS count FROM ({_TOKENS_SQL}) WHERE word <> '' GROUP BY batch_start, word
+"""
+
+
 def lines_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "text_lines")
 

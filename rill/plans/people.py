@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rill.functions import epoch_second, second_start
 from rill.operators import records as R
 from rill.operators import transforms as X
+from rill.plans import _sql as Q
 from rill.plans._common import run_append, run_per_batch
 from rill.sources.tables import stream_table
 from rill.streaming import sinks
@@ -28,6 +29,55 @@ REJECT_DDL = "file_name STRING, line_no INT, line STRING"
 # The date the ages report is computed for unless another is given.
 AGES_AS_OF = dt.date(2024, 3, 8)
 
+# DuckDB statements of what the jobs return, over the input tables as views.
+_MARKED_PEOPLE_SQL = f"""
+SELECT file_name, line_no, line, date_trunc('second', modified_at) AS batch_start,
+       {Q.person_select("line")}
+FROM person_lines
+"""
+
+DECODED_PEOPLE_SQL = f"""
+SELECT id, firstName, middleName, lastName, gender, birthDate, ssn, salary
+FROM ({_MARKED_PEOPLE_SQL}) WHERE decoded
+"""
+
+PERSON_REJECTS_SQL = f"SELECT file_name, line_no, line FROM ({_MARKED_PEOPLE_SQL}) WHERE NOT decoded"
+
+# Whole years from birthDate to the as-of date, counted toward zero either way.
+PEOPLE_AGES_SQL = f"""
+WITH p AS (SELECT firstName, lastName, birthDate AS b, DATE '{AGES_AS_OF.isoformat()}' AS d
+           FROM ({DECODED_PEOPLE_SQL}))
+SELECT firstName || ' ' || lastName AS fullName,
+       CAST(CASE WHEN d >= b
+                 THEN year(d) - year(b) - CASE WHEN (month(d), day(d)) < (month(b), day(b)) THEN 1 ELSE 0 END
+                 ELSE -(year(b) - year(d) - CASE WHEN (month(b), day(b)) < (month(d), day(d)) THEN 1 ELSE 0 END)
+            END AS INTEGER) AS age
+FROM p
+"""
+
+SMALL_NAMES_SQL = f"""
+SELECT firstName AS name FROM ({DECODED_PEOPLE_SQL})
+UNION ALL
+SELECT middleName AS name FROM ({DECODED_PEOPLE_SQL})
+"""
+
+HIGH_INCOME_SQL = f"SELECT * FROM ({DECODED_PEOPLE_SQL}) WHERE salary > 80000"
+
+BATCH_PEOPLE_COUNT_SQL = f"""
+SELECT batch_start, count(*) FILTER (WHERE decoded) AS n_people
+FROM ({_MARKED_PEOPLE_SQL}) GROUP BY batch_start
+"""
+
+BATCH_FIRST_NAME_COUNTS_SQL = f"""
+SELECT batch_start, firstName, count(*) AS count
+FROM ({_MARKED_PEOPLE_SQL}) WHERE decoded GROUP BY batch_start, firstName
+"""
+
+BATCH_NAME_REDUCE_SQL = f"""
+SELECT batch_start, firstName, sum(1)::BIGINT AS total
+FROM ({_MARKED_PEOPLE_SQL}) WHERE decoded GROUP BY batch_start, firstName
+"""
+
 
 def _decode_with_quarantine(spark: SparkSession, folder: str, job: str) -> tuple[Run, str, str]:
     run = Run(spark, job)

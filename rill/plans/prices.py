@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.operators import records as R
+from rill.plans import _sql as Q
 from rill.plans._common import run_append, run_complete
 from rill.sources.files import landed_after
 from rill.sources.tables import stream_table
@@ -25,6 +26,29 @@ REJECT_DDL = "file_name STRING, line_no INT, line STRING"
 # Files landing strictly after this instant count as new unless another is given.
 NEW_FILES_AFTER = dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)
 
+# DuckDB statements of what the jobs return, over the input tables as views.
+_MARKED_PRICES_SQL = f"""
+SELECT file_name, line_no, line, modified_at, {Q.price_select("line")}
+FROM price_lines
+"""
+
+PRICE_ROWS_SQL = f"SELECT company, date, value FROM ({_MARKED_PRICES_SQL}) WHERE line <> ''"
+
+NEW_PRICE_FILES_SQL = f"""
+SELECT company, date, value FROM ({_MARKED_PRICES_SQL})
+WHERE strict AND modified_at > TIMESTAMP '{NEW_FILES_AFTER.strftime("%Y-%m-%d %H:%M:%S")}'
+"""
+
+PRICE_REJECTS_SQL = f"SELECT file_name, line_no, line FROM ({_MARKED_PRICES_SQL}) WHERE NOT strict"
+
+PRICE_COMPANY_STATS_SQL = f"""
+SELECT company, count(*) AS n_rows, min(value) AS min_value, max(value) AS max_value,
+       sum(value) AS sum_value, min(date) AS first_date, max(date) AS last_date
+FROM ({PRICE_ROWS_SQL}) WHERE value IS NOT NULL GROUP BY company
+"""
+
+PRICE_ROWS_DISTINCT_SQL = f"SELECT DISTINCT company, date, value FROM ({PRICE_ROWS_SQL})"
+
 
 def price_stream(spark: SparkSession, folder: str) -> DataFrame:
     return R.decode_price_lines(stream_table(spark, folder, "price_lines"))
