@@ -14,7 +14,8 @@ idempotent per micro-batch so that at-least-once delivery of
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,15 +57,19 @@ def batch_folder_sink(df: DataFrame, root: str, *, fmt: str = "parquet",
 
     Rewriting a batch replaces its folder. ``transform`` runs on the batch
     as a static DataFrame first (for example a per-batch aggregate). With
-    ``partition_by`` the batch is hash-partitioned on those columns first,
-    so each sub-folder is written by exactly one task (one file per folder)
-    and many sub-folders are written in parallel rather than by one task.
+    ``partition_by`` the batch is hash-partitioned on those columns into
+    one partition per core, so each sub-folder is written by exactly one
+    task (one file per folder) and the sub-folders are written in parallel.
+    A partition value holding a large share of a batch is then written by
+    one task; that is the price of one file per folder.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
         if partition_by:
-            out = out.repartition(*partition_by)
+            # A fixed count: AQE may coalesce a by-column repartition of a small
+            # batch into one task, which then writes every folder alone.
+            out = out.repartition(spark_cores(out), *partition_by)
         w = out.write.mode("overwrite").format(fmt)
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -73,6 +78,11 @@ def batch_folder_sink(df: DataFrame, root: str, *, fmt: str = "parquet",
     return df.writeStream.outputMode(mode).foreachBatch(write)
 
 
+def spark_cores(df: DataFrame) -> int:
+    """The number of cores the session's executors offer."""
+    return max(1, df.sparkSession.sparkContext.defaultParallelism)
+
+
 def quarantine_sink(df: DataFrame, accepted: Column, kept_root: str, rejected_root: str, *,
                     kept_columns: Sequence[str | Column], rejected_columns: Sequence[str | Column],
                     fmt: str = "parquet") -> DataStreamWriter:
@@ -111,9 +121,33 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str, *,
         reader = spark.read.format(fmt)
         if fmt != "parquet":
             reader = reader.schema(schema)
-        df = reader.load(path)
+        with _listing_tasks(spark, spark.sparkContext.defaultParallelism):
+            df = reader.load(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             return spark.createDataFrame([], schema)
         raise
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def _listing_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Bound the folder-listing job of a read to ``tasks`` tasks.
+
+    A per-batch sink leaves one folder per batch (and sub-folder per
+    partition value); Spark lists many folders with a job of one task per
+    folder up to 10,000, so tens of thousands of tiny folders cost
+    thousands of tasks. One listing task per core lists them just as fast.
+    """
+    before = spark.conf.get(_LISTING_PARALLELISM, None)
+    spark.conf.set(_LISTING_PARALLELISM, str(max(1, tasks)))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_LISTING_PARALLELISM)
+        else:
+            spark.conf.set(_LISTING_PARALLELISM, before)
