@@ -1,6 +1,8 @@
 """A keyed table that streaming batches merge into.
 
-The table is Parquet, hash-partitioned into ``buckets`` folders by key. A
+The table is Parquet, hash-partitioned into ``buckets`` folders by key,
+each written by its own task (a fixed partition count, so adaptive
+execution does not fold a small batch's folders into one writer). A
 merge rewrites only the buckets its updates touch, using dynamic partition
 overwrite, so the cost of a batch grows with the batch and the touched
 buckets, not with the whole table. Merges are idempotent: replaying a batch
@@ -54,7 +56,7 @@ class KeyedTable:
         """Write the initial content; one row per key is expected."""
         if self.order and self.order not in initial.columns:
             initial = initial.withColumn(self.order, F.lit(None))
-        (self._bucketed(initial).repartition(BUCKET).write.mode("overwrite")
+        (self._bucketed(initial).repartition(self.buckets, BUCKET).write.mode("overwrite")
          .partitionBy(BUCKET).parquet(self.path))
 
     def read(self, *, keep_order: bool = False) -> DataFrame:
@@ -84,7 +86,7 @@ class KeyedTable:
         # The folder is read above and overwritten below: cut the lineage
         # with a reliable checkpoint in the shared checkpoint folder.
         merged = merged.checkpoint(eager=True)
-        (merged.repartition(BUCKET).write.mode("overwrite")
+        (merged.repartition(self.buckets, BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
 
