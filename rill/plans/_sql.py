@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that state the decoders' rules independently.
 
-The reference queries beside each job are built from these fragments;
+The DuckDB statements beside each job are built from these fragments;
 tests run them with DuckDB over the same tables and compare the results
 with what the Spark jobs return.
 """
