@@ -80,6 +80,18 @@ def player_band_semi(spark: SparkSession, folder: str) -> DataFrame:
     return run_append(run, _pairs(players, bands, "left_semi").select(*_cols(PLAYER_DDL)), PLAYER_DDL)
 
 
+def player_band_anti(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed players whose band is not in the static band table.
+
+    A player naming no band (null id) has no match and is kept; the band
+    table is read per micro-batch, so no state is kept.
+    """
+    run = Run(spark, "player_band_anti")
+    players = decode_players(stream_table(spark, folder, "player_lines"))
+    bands = decode_bands(read_table(spark, folder, "band_lines"))
+    return run_append(run, _pairs(players, bands, "left_anti").select(*_cols(PLAYER_DDL)), PLAYER_DDL)
+
+
 def band_player_outer_stream_join(spark: SparkSession, folder: str, *, within: str = "1 day",
                                   delay: str = "1 hour") -> DataFrame:
     """Left outer join of the player stream to the band stream within a time bound.

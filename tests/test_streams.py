@@ -26,7 +26,7 @@ SCALES = ["sf0.001", "odd"]
 def _static(spark, folder, how):
     players = bands.decode_players(read_table(spark, folder, "player_lines"))
     b = bands.decode_bands(read_table(spark, folder, "band_lines"))
-    cols = bands._cols(bands.PLAYER_DDL if how == "left_semi" else bands.PAIR_DDL)
+    cols = bands._cols(bands.PLAYER_DDL if how in ("left_semi", "left_anti") else bands.PAIR_DDL)
     return players.join(b, players["player_band"] == b["band_id"], how).select(*cols)
 
 
@@ -36,6 +36,7 @@ def _static(spark, folder, how):
     (bands.band_player_stream_join, "inner"),
     (bands.player_band_left_outer, "left"),
     (bands.player_band_semi, "left_semi"),
+    (bands.player_band_anti, "left_anti"),
 ])
 def test_stream_joins_equal_static_join(spark, scale, job, how):
     folder = support.data_dir(scale)
