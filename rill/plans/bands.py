@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rill.operators import aggregates as A
 from rill.operators import joins as J
 from rill.operators import records as R
+from rill.plans import _sql as Q
 from rill.plans._common import run_append, run_complete
 from rill.sources.tables import read_table, stream_table
 from rill.streaming.jobs import Run
@@ -24,6 +25,26 @@ PAIR_DDL = ("player_id BIGINT, player_name STRING, player_guitars ARRAY<BIGINT>,
             "band_id BIGINT, band_name STRING, band_hometown STRING, band_year BIGINT")
 PLAYER_DDL = "player_id BIGINT, player_name STRING, player_guitars ARRAY<BIGINT>, player_band BIGINT"
 
+# DuckDB statements of what the jobs return, over the input tables as views.
+_BANDS_SQL = f"SELECT {Q.json_columns('value', Q.BAND_FIELDS, 'band_')} FROM band_lines WHERE {Q.not_blank('value')}"
+_PLAYERS_SQL = (f"SELECT {Q.json_columns('value', Q.PLAYER_FIELDS, 'player_')} FROM player_lines "
+                f"WHERE {Q.not_blank('value')}")
+_PLAYER_COLS = "p.player_id, p.player_name, p.player_guitars, p.player_band"
+_PAIR_COLS = _PLAYER_COLS + ", b.band_id, b.band_name, b.band_hometown, b.band_year"
+
+PAIRS_SQL = f"SELECT {_PAIR_COLS} FROM ({_PLAYERS_SQL}) p JOIN ({_BANDS_SQL}) b ON p.player_band = b.band_id"
+
+PLAYERS_LEFT_SQL = f"SELECT {_PAIR_COLS} FROM ({_PLAYERS_SQL}) p LEFT JOIN ({_BANDS_SQL}) b ON p.player_band = b.band_id"
+
+PLAYERS_WITH_BAND_SQL = (f"SELECT {_PLAYER_COLS} FROM ({_PLAYERS_SQL}) p "
+                         f"WHERE EXISTS (SELECT 1 FROM ({_BANDS_SQL}) b WHERE b.band_id = p.player_band)")
+
+PLAYERS_WITHOUT_BAND_SQL = (f"SELECT {_PLAYER_COLS} FROM ({_PLAYERS_SQL}) p "
+                            f"WHERE NOT EXISTS (SELECT 1 FROM ({_BANDS_SQL}) b WHERE b.band_id = p.player_band)")
+
+PLAYERS_PER_BAND_SQL = (f"SELECT player_band AS band_id, count(*) AS n_players FROM ({PLAYERS_WITH_BAND_SQL}) "
+                        f"GROUP BY player_band")
+
 
 def decode_bands(lines: DataFrame, keep=()) -> DataFrame:
     return J.prefixed(R.decode_json_lines(lines, R.BAND_SCHEMA, line="value", keep=keep), "band")
