@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -16,10 +19,8 @@ from sentencepiece import SentencePieceProcessor
 from rill.sources.tables import read_table
 
 MARK = "▁"
-#: Characters of text taken apart at a time, and distinct words remembered, in one task.
-STEP_CHARS, KNOWN_WORDS = 1 << 20, 200_000
-
-_MARKED = re.compile(f"{MARK}+[^{MARK}]*")
+#: Bytes of text taken apart at a time, and distinct words remembered, in one task.
+STEP_BYTES, KNOWN_WORDS = 4 << 20, 300_000
 
 
 class MarkedWords:
@@ -43,30 +44,40 @@ class MarkedWords:
 
     def clear(self) -> None:
         self.places: dict[str, int] = {}
-        self.ids: list[list[int]] = []
+        self.ids, self.ends = array("i"), array("q", [0])
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts`` in a row, and the number of ids of each text."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``texts``, which has no nulls, in a row, and the number of ids of each text."""
         if not self.splits:
-            ids = self.model.encode(texts, num_threads=1)
+            ids = self.model.encode(texts.to_pylist(), num_threads=1)
             return np.array([i for x in ids for i in x], dtype=np.int32), np.array([*map(len, ids)], dtype=np.int64)
+        words = _marked_words(texts)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self.places) > KNOWN_WORDS:
             self.clear()
-        words = [_MARKED.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
-        new = {w for text in words for w in text} - self.places.keys()
+        new, alone = [w for w in distinct if w not in self.places], [self.model.piece_to_id(MARK)]
         for word, ids in zip(new, self.model.encode([w[1:] for w in new], num_threads=1), strict=True):
-            self.places[word] = len(self.ids)
-            self.ids.append(ids or [self.model.piece_to_id(MARK)])
-        at = np.fromiter((self.places[w] for text in words for w in text), dtype=np.int64)
-        used, at = np.unique(at, return_inverse=True)
-        table = [self.ids[i] for i in used]
-        size = np.array([*map(len, table)], dtype=np.int64)
-        flat = np.array([i for x in table for i in x], dtype=np.int32)
-        start, each = (np.cumsum(size) - size)[at], size[at]
-        ends = np.cumsum(each)
-        ids = flat[np.repeat(start - ends + each, each) + np.arange(ends[-1] if len(ends) else 0)]
-        first = np.cumsum([0, *map(len, words)])
-        return ids, np.diff(np.r_[0, ends][first])
+            self.places[word] = len(self.places)
+            self.ids.extend(alone if word == MARK else ids)
+            self.ends.append(len(self.ids))
+        at = np.array([self.places[w] for w in distinct], dtype=np.int64)[coded.indices.to_numpy()]
+        known = np.array(self.ends)
+        start, size = known[at], known[at + 1] - known[at]
+        ends = np.r_[0, np.cumsum(size)]
+        ids = np.array(self.ids, dtype=np.int32)[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
+        return ids, np.diff(ends[words.offsets.to_numpy() - words.offsets[0].as_py()])
+
+
+def _marked_words(texts: pa.Array) -> pa.ListArray:
+    """The marked words of each text behind an empty string, which stands alone for an empty text.
+
+    With every space turned into a marker, spaces are free to part the words:
+    one goes before each marker and is taken back within a run of them.
+    """
+    marked = pc.binary_join_element_wise(MARK, pc.replace_substring(texts, " ", MARK), "")
+    parted = pc.replace_substring(pc.replace_substring(marked, MARK, " " + MARK), MARK + " ", MARK)
+    return pc.split_pattern(pc.if_else(pc.equal(texts, ""), "", parted), " ")
 
 
 @lru_cache(maxsize=2)
@@ -109,17 +120,12 @@ def decode(ids: str | Column, model: str) -> Column:
     return text(ids)
 
 
-def _steps(column: pa.Array):
-    """The texts of ``column`` in lists of about ``STEP_CHARS`` characters."""
-    texts, chars = [], 0
-    for value in column:
-        texts.append(value.as_py() or "")
-        chars += len(texts[-1])
-        if chars >= STEP_CHARS:
-            yield texts
-            texts, chars = [], 0
-    if texts:
-        yield texts
+def _steps(column: pa.Array) -> Iterator[pa.Array]:
+    """The texts of ``column``, null as empty, in runs of about ``STEP_BYTES`` bytes."""
+    texts = pc.fill_null(column, "")
+    run = np.cumsum(pc.binary_length(texts).to_numpy()) // STEP_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
+    return (texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
 def tokenized(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
