@@ -57,17 +57,18 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", t
     """
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     prints = held(source.where("id is not null")
-                  .mapInArrow(_sample, f"id {docs.schema[key].dataType.simpleString()}, words binary, sample array<long>"))
-    texts = held(prints.groupBy("words").agg(F.min(F.struct("id", "sample")).alias("first"))
+                  .mapInArrow(_sample, f"id {docs.schema[key].dataType.simpleString()}, words binary, size int, "
+                               "sample array<long>"))
+    texts = held(prints.groupBy("words").agg(F.min(F.struct("id", "size", "sample")).alias("first"))
                  .select("words", "first.*"))
-    lists = held(texts.where(F.size("sample") > 0).select("id", F.explode(F.array(*(
+    lists = held(texts.where("size > 0").select("id", "size", F.explode(F.array(*(
         F.struct(F.lit(i).alias("list"), F.array(*(F.col("sample")[(i + k) % SAMPLES] for k in range(CARRIED)))
-                 .alias("values")) for i in range(SAMPLES)))).alias("entry")).select("id", "entry.*"))
-    links = _aligned(source, _neighbours(lists.withColumn("group", F.col("id")), NEAR), similarity)
+                 .alias("values")) for i in range(SAMPLES)))).alias("entry")).select("id", "size", "entry.*"))
+    links = _aligned(source, _neighbours(lists.withColumn("group", F.col("id")), NEAR, similarity), similarity)
     groups = connected_components(links)
     wide = lists.join(groups, F.col("id") == F.col("node"), "left").select(
-        "id", "list", "values", F.coalesce("component", "id").alias("group"))
-    more = _aligned(source, _neighbours(wide, FAR), similarity)
+        "id", "size", "list", "values", F.coalesce("component", "id").alias("group"))
+    more = _aligned(source, _neighbours(wide, FAR, similarity), similarity)
     copies = prints.join(texts.select("words", F.col("id").alias("first")), "words").select("id", "first")
     classes = held(connected_components(links.union(more).union(copies)))
     return docs.select(key).join(sized(classes), F.col(key) == F.col("node"), "left").select(
@@ -75,16 +76,19 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", t
         F.coalesce(F.col("component") == F.col(key), F.lit(True)).alias("kept"))
 
 
-def _neighbours(lists: DataFrame, reach: int) -> DataFrame:
-    """Pairs of texts at most ``reach`` places apart in a sorted list, of different groups, that share samples."""
+def _neighbours(lists: DataFrame, reach: int, similarity: float) -> DataFrame:
+    """Pairs of texts at most ``reach`` places apart in a sorted list that may reach ``similarity``.
+
+    They are of different groups and share samples, and neither is too long for the other.
+    """
     kind = lists.schema["id"].dataType.simpleString()
     order = ["list", "values", "id"]
     pairs = (lists.repartitionByRange(*order).sortWithinPartitions(*order)
-             .mapInArrow(lambda batches: _pairs(batches, reach), f"a {kind}, b {kind}"))
+             .mapInArrow(lambda batches: _pairs(batches, reach, similarity), f"a {kind}, b {kind}"))
     return held(pairs.distinct())
 
 
-def _pairs(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+def _pairs(batches: Iterator[pa.RecordBatch], reach: int, similarity: float) -> Iterator[pa.RecordBatch]:
     """Compare each row with the ``reach`` rows before it; the last rows of a batch are carried to the next.
 
     Rows on the two sides of a range boundary are not compared; the eleven
@@ -92,10 +96,11 @@ def _pairs(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordB
     """
     tail = None
     for batch in batches:
-        ids, groups, lists = (batch[c].to_numpy(zero_copy_only=False) for c in ("id", "group", "list"))
-        values = batch["values"].flatten().to_numpy().reshape(-1, CARRIED)
+        rows = [batch[c].to_numpy(zero_copy_only=False) for c in ("id", "group", "list", "size")]
+        rows.append(batch["values"].flatten().to_numpy().reshape(-1, CARRIED))
         if tail is not None:
-            ids, groups, lists, values = (np.concatenate(x) for x in zip(tail, (ids, groups, lists, values), strict=True))
+            rows = [np.concatenate(x) for x in zip(tail, rows, strict=True)]
+        ids, groups, lists, sizes, values = rows
         first = 0 if tail is None else len(tail[0])
         out = []
         for step in range(1, reach + 1):
@@ -103,10 +108,11 @@ def _pairs(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordB
             a = b - step
             equal = values[a] == values[b]
             near = equal[:, 0] & (equal.sum(axis=1) > 1) & (lists[a] == lists[b]) & (groups[a] != groups[b])
+            near &= np.minimum(sizes[a], sizes[b]) >= similarity * np.maximum(sizes[a], sizes[b])
             out.append((ids[a[near]], ids[b[near]]))
         a, b = (np.concatenate(x) for x in zip(*out, strict=True))
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-        tail = tuple(x[-reach:] for x in (ids, groups, lists, values))
+        tail = [x[-reach:] for x in rows]
 
 
 def _aligned(source: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
@@ -230,16 +236,17 @@ def sample(items: np.ndarray) -> np.ndarray:
 def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
     for batch in batches:
-        digests, samples = [], []
+        digests, sizes, samples = [], [], []
         for text in batch["text"]:
             items = shingles(text.as_py(), hashes)
+            sizes.append(len(items))
             samples.append(sample(items))
             digests.append(xxhash.xxh128_digest(items.tobytes()) if len(items) else None)
         offsets = np.cumsum([0, *map(len, samples)]).astype(np.int32)
         flat = np.concatenate(samples) if samples else np.zeros(0, dtype=np.int64)
         yield pa.RecordBatch.from_arrays(
-            [batch["id"], pa.array(digests, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-            ["id", "words", "sample"])
+            [batch["id"], pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
+            ["id", "words", "size", "sample"])
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
