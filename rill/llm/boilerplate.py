@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.llm.held import held, sized
+from rill.llm.held import BROADCAST_LISTS, held, sized
 from rill.sources.tables import read_table
 
 #: Sites from which on a line is boilerplate.
@@ -51,12 +51,12 @@ def without_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES, most_re
     hashed = docs.select(F.xxhash64(text).alias("print"), F.col(site).alias("site"), F.transform(
         pieces, lambda x: F.xxhash64(F.lower(F.trim(x)))).alias("lines"))
     blank = F.xxhash64(F.lit(""))
-    lines = hashed.select("print", "site", F.posexplode("lines").alias("at", "line")).where(F.col("line") != blank)
-    lines = held(lines)
+    lines = held(hashed.select("print", "site", F.posexplode("lines").alias("at", "line")).where(F.col("line") != blank))
     shared = held(shared_lines(lines.select("line", F.col("site").cast("string").alias("site")), least_sites))
     cut = held(lines.join(sized(shared), "line", "left_semi").groupBy("print").agg(F.collect_set("at").alias("_cut")))
     kept = F.array_join(F.filter(pieces, lambda _, i: ~F.array_contains("_cut", i)), "\n")
-    return (docs.withColumn("_print", F.xxhash64(text)).join(sized(cut.withColumnRenamed("print", "_print")), "_print", "left")
+    cut = sized(cut.withColumnRenamed("print", "_print"), BROADCAST_LISTS)
+    return (docs.withColumn("_print", F.xxhash64(text)).join(cut, "_print", "left")
             .withColumn("_kept", F.when(F.col("_cut").isNotNull(), kept))
             .withColumn(text, F.when(F.length("_kept") >= F.length(text) * (1 - most_removed), F.col("_kept"))
                         .otherwise(F.col(text)))

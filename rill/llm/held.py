@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rill.streaming.jobs import shared_root
 
-#: Rows up to which one side of a join is sent to every executor.
-BROADCAST_ROWS = 1_000_000
+#: Rows up to which one side of a join is sent to every executor: narrow ones, and ones that hold a list.
+BROADCAST_ROWS, BROADCAST_LISTS = 1_000_000, 100_000
 
 
 def held(df: DataFrame) -> DataFrame:

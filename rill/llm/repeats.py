@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from rill.llm.held import held, sized
+from rill.llm.held import BROADCAST_LISTS, held, sized
 from rill.sources.tables import read_table
 
 #: Lines of fewer words are left alone wherever they repeat.
@@ -55,7 +55,7 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, key: str = "
                .alias("removed")))
     cut = held(cut).select(F.col("id").alias("_id"), F.col("print").alias("_print"), "removed")
     none = F.array().cast(cut.schema["removed"].dataType)
-    return (rows.join(sized(cut), F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print")), "left")
+    return (rows.join(sized(cut, BROADCAST_LISTS), F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print")), "left")
             .select(F.col("id").alias(key), without_spans("text", "removed").alias("text"),
                     F.coalesce("removed", none).alias("removed")))
 
