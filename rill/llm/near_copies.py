@@ -134,18 +134,19 @@ def _similar(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
             pair = []
             for text in (a.as_py(), b.as_py()):
                 if text not in known:
-                    if len(known) > 256:
+                    if len(known) > 64:
                         known.clear()
                     known[text] = shingles(text, hashes)
                 pair.append(known[text])
             keep.append(ordered_similarity(*pair, similarity) >= similarity)
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        pa.default_memory_pool().release_unused()  # the worker process stays for later tasks
 
 
 class WordHashes(dict):
     """64-bit hashes of words; forgets all when it holds too many."""
 
-    limit = 300_000
+    limit = 200_000
 
     def __missing__(self, word: str) -> int:
         if len(self) >= self.limit:

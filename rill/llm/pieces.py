@@ -6,7 +6,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +19,7 @@ from rill.sources.tables import read_table
 
 MARK = "▁"
 #: Bytes of text taken apart at a time, and distinct words remembered, in one task.
-STEP_BYTES, KNOWN_WORDS = 4 << 20, 300_000
+STEP_BYTES, KNOWN_WORDS = 4 << 20, 200_000
 
 
 class MarkedWords:
@@ -80,11 +79,6 @@ def _marked_words(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pc.if_else(pc.equal(texts, ""), "", parted), " ")
 
 
-@lru_cache(maxsize=2)
-def _words_of(model: bytes) -> MarkedWords:
-    return MarkedWords(model)
-
-
 def encode(text: str | Column, model: str) -> Column:
     """The ids of the whole text, an array of int, as the model file ``model`` gives them.
 
@@ -94,15 +88,14 @@ def encode(text: str | Column, model: str) -> Column:
     proto = Path(model).read_bytes()
 
     @F.arrow_udf("array<int>")
-    def ids(column: pa.Array) -> pa.Array:
-        words, parts, sizes = _words_of(proto), [], []
-        for texts in _steps(column):
-            flat, each = words.encode(texts)
-            parts.append(flat)
-            sizes.append(each)
-        flat = np.concatenate(parts) if parts else np.zeros(0, dtype=np.int32)
-        offsets = np.r_[0, np.cumsum(np.concatenate(sizes))] if sizes else np.zeros(1)
-        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(flat, pa.int32()))
+    def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = MarkedWords(proto)
+        for column in columns:
+            parts = [words.encode(texts) for texts in _steps(column)]
+            flat = np.concatenate([np.zeros(0, dtype=np.int32), *(ids for ids, _ in parts)])
+            ends = np.cumsum(np.concatenate([[0], *(each for _, each in parts)]))
+            yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
+            pa.default_memory_pool().release_unused()  # the worker process stays for later tasks
 
     return ids(text)
 
@@ -112,10 +105,11 @@ def decode(ids: str | Column, model: str) -> Column:
     proto = Path(model).read_bytes()
 
     @F.arrow_udf("string")
-    def text(column: pa.Array) -> pa.Array:
-        processor = _words_of(proto).model
-        return pa.array([processor.decode(row.values.to_numpy().tolist()) if row.is_valid and len(row) else ""
-                         for row in column], pa.string())
+    def text(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        processor = SentencePieceProcessor(model_proto=proto)
+        for column in columns:
+            yield pa.array([processor.decode(row.values.to_numpy().tolist()) if row.is_valid and len(row) else ""
+                            for row in column], pa.string())
 
     return text(ids)
 
