@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +72,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", per_lan
                   .groupBy(F.col(language).alias("language"), rank.alias("rank")).agg(F.first(text).alias("text")))
         counts = (sample.select("language", "text").mapInArrow(_count, "language string, bucket int, n long")
                   .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow())
-        column = pd.Index(names).get_indexer(counts["language"].to_pandas())
+        column = np.searchsorted(names, counts["language"].to_pylist())
         table[counts["bucket"].to_numpy(), column] += counts["n"].to_numpy()
     table[:, -1] = 1
     return TextModel((*names, UNKNOWN), np.log(table / table.sum(axis=0)).astype(np.float32))

@@ -146,7 +146,7 @@ def _similar(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
 class WordHashes(dict):
     """64-bit hashes of words; forgets all when it holds too many."""
 
-    limit = 200_000
+    limit = 100_000
 
     def __missing__(self, word: str) -> int:
         if len(self) >= self.limit:

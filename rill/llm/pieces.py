@@ -19,7 +19,7 @@ from rill.sources.tables import read_table
 
 MARK = "▁"
 #: Bytes of text taken apart at a time, and distinct words remembered, in one task.
-STEP_BYTES, KNOWN_WORDS = 4 << 20, 200_000
+STEP_BYTES, KNOWN_WORDS = 1 << 20, 100_000
 
 
 class MarkedWords:
