@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from rill.functions._util import as_col
 
 # Three letters, one or two day digits, four year digits, single spaces.
-_MONTH_DAY_YEAR = r"^[A-Za-z]{3} [0-9]{1,2} [0-9]{4}$"
+_MONTH_DAY_YEAR = r"^[A-Za-z]{3} [0-9]{1,2} [0-9]{4}\z"
 # Four year digits, one or two month and day digits, joined by '-'.
-_ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_DAY = 86_400 * _MICROS_PER_SECOND

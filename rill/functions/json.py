@@ -29,12 +29,19 @@ from pyspark.sql import types as T
 
 from rill.functions._util import as_col
 
+_END = "end of value"
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse(col: Column | str) -> Column:
-    """JSON text to ``VARIANT``; null when the text is not valid JSON."""
-    return F.try_parse_json(as_col(col))
+    """JSON text to ``VARIANT``; null when the text is not one valid JSON value.
+
+    Spark's parser stops behind the first value, whatever follows. So the
+    text is parsed as the first of two array elements: behind anything more,
+    the second is not where it belongs.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), as_col(col), F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == _END, F.variant_get(pair, "$[0]", "variant"))
 
 
 def json_type(v: Column) -> Column:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from rill.functions._util import as_col
 
 # Optional sign, optional integer digits, a point, optional fraction digits.
-_DECIMAL_POINT = r"^([+-]?)([0-9]*)\.[0-9]*$"
+_DECIMAL_POINT = r"^([+-]?)([0-9]*)\.[0-9]*\z"
 # Optional sign and at least one ASCII digit, nothing else.
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # Optional sign, then digits with an optional fraction, or a fraction alone.
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def split_keep_inner(col: Column | str, sep: str) -> Column:
@@ -98,7 +98,7 @@ def utf8_text(col: Column | str) -> Column:
 
     Invalid byte sequences become U+FFFD, as in Java's decoder.
     """
-    return F.decode(as_col(col), "UTF-8")
+    return F.make_valid_utf8(as_col(col).cast("string"))
 
 
 def upper_full(col: Column | str) -> Column:

@@ -87,14 +87,14 @@ def decode_car_lines(df: DataFrame, *, line: str = "line", keep: Sequence[str] =
     return decode_json_lines(df, CAR_SCHEMA, line=line, keep=keep)
 
 
-def car_reject_reason(line: Column | str) -> Column:
-    """Why a car line is not a usable record, or null when it is.
+def car_reject_reason(parsed: Column | str) -> Column:
+    """Why a car line, parsed as JSON, is not a usable record; null when it is.
 
     ``not_json`` when it is not a complete JSON object (blank lines
     included); ``no_name`` when ``Name`` is absent, null or not text;
     ``bad_type`` when another car key holds a value of the wrong JSON type.
     """
-    v = J.parse(line)
+    v = F.col(parsed) if isinstance(parsed, str) else parsed
     others = [f for f in CAR_SCHEMA.fields if f.name != "Name"]
     bad = F.lit(False)
     for f in others:

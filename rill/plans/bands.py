@@ -32,10 +32,15 @@ _PLAYERS_SQL = (f"SELECT {Q.json_columns('value', Q.PLAYER_FIELDS, 'player_')} F
 _PLAYER_COLS = "p.player_id, p.player_name, p.player_guitars, p.player_band"
 _PAIR_COLS = _PLAYER_COLS + ", b.band_id, b.band_name, b.band_hometown, b.band_year"
 
+_BANDS_FIRST = ("band_id, band_name, band_hometown, band_year, "
+                "player_id, player_name, player_guitars, player_band")
+
 PAIRS_SQL = f"SELECT {_PAIR_COLS} FROM ({_PLAYERS_SQL}) p JOIN ({_BANDS_SQL}) b ON p.player_band = b.band_id"
 
 PLAYERS_LEFT_SQL = f"SELECT {_PAIR_COLS} FROM ({_PLAYERS_SQL}) p LEFT JOIN ({_BANDS_SQL}) b ON p.player_band = b.band_id"
 
+BANDS_RIGHT_SQL = f"SELECT {_BANDS_FIRST} FROM ({PLAYERS_LEFT_SQL})"
+
 PLAYERS_WITH_BAND_SQL = (f"SELECT {_PLAYER_COLS} FROM ({_PLAYERS_SQL}) p "
                          f"WHERE EXISTS (SELECT 1 FROM ({_BANDS_SQL}) b WHERE b.band_id = p.player_band)")
 
@@ -65,78 +70,96 @@ def band_player_join_static(spark: SparkSession, folder: str) -> DataFrame:
     return _pairs(players, bands, "inner").select(*_cols(PAIR_DDL))
 
 
-def player_stream_band_join(spark: SparkSession, folder: str) -> DataFrame:
+def player_stream_band_join(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Each arriving player enriched from the static band table; no state kept."""
-    run = Run(spark, "player_stream_band_join")
+    run = Run(spark, "player_stream_band_join", run_id)
     players = decode_players(stream_table(spark, folder, "player_lines"))
     bands = decode_bands(read_table(spark, folder, "band_lines"))
     return run_append(run, _pairs(players, bands, "inner").select(*_cols(PAIR_DDL)), PAIR_DDL)
 
 
-def band_player_stream_join(spark: SparkSession, folder: str) -> DataFrame:
+def band_player_stream_join(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Two streams joined; a pair is emitted once both rows have arrived.
 
     Without watermarks both sides stay in the state store for ever, so any
     later partner still matches; the state grows with both streams.
     """
-    run = Run(spark, "band_player_stream_join")
+    run = Run(spark, "band_player_stream_join", run_id)
     players = decode_players(stream_table(spark, folder, "player_lines"))
     bands = decode_bands(stream_table(spark, folder, "band_lines"))
     return run_append(run, _pairs(players, bands, "inner").select(*_cols(PAIR_DDL)), PAIR_DDL)
 
 
-def player_band_left_outer(spark: SparkSession, folder: str) -> DataFrame:
+def player_band_left_outer(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Streamed players with their band, players without a band kept with nulls."""
-    run = Run(spark, "player_band_left_outer")
+    run = Run(spark, "player_band_left_outer", run_id)
     players = decode_players(stream_table(spark, folder, "player_lines"))
     bands = decode_bands(read_table(spark, folder, "band_lines"))
     return run_append(run, _pairs(players, bands, "left").select(*_cols(PAIR_DDL)), PAIR_DDL)
 
 
-def player_band_semi(spark: SparkSession, folder: str) -> DataFrame:
+def band_player_right_outer(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """The static band table beside every streamed player, with nulls where a player has no band; no state kept."""
+    run = Run(spark, "band_player_right_outer", run_id)
+    players = decode_players(stream_table(spark, folder, "player_lines"))
+    bands = decode_bands(read_table(spark, folder, "band_lines"))
+    ddl = ", ".join(sorted(_split_top(PAIR_DDL), key=lambda c: c.strip().startswith("player_")))
+    joined = bands.join(players, bands["band_id"] == players["player_band"], "right")
+    return run_append(run, joined.select(*_cols(ddl)), ddl)
+
+
+def player_band_semi(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Streamed players whose band exists, once each however many bands match."""
-    run = Run(spark, "player_band_semi")
+    run = Run(spark, "player_band_semi", run_id)
     players = decode_players(stream_table(spark, folder, "player_lines"))
     bands = decode_bands(read_table(spark, folder, "band_lines"))
     return run_append(run, _pairs(players, bands, "left_semi").select(*_cols(PLAYER_DDL)), PLAYER_DDL)
 
 
-def player_band_anti(spark: SparkSession, folder: str) -> DataFrame:
+def player_band_anti(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Streamed players whose band is not in the static band table.
 
     A player naming no band (null id) has no match and is kept; the band
     table is read per micro-batch, so no state is kept.
     """
-    run = Run(spark, "player_band_anti")
+    run = Run(spark, "player_band_anti", run_id)
     players = decode_players(stream_table(spark, folder, "player_lines"))
     bands = decode_bands(read_table(spark, folder, "band_lines"))
     return run_append(run, _pairs(players, bands, "left_anti").select(*_cols(PLAYER_DDL)), PLAYER_DDL)
 
 
 def band_player_outer_stream_join(spark: SparkSession, folder: str, *, within: str = "1 day",
-                                  delay: str = "1 hour") -> DataFrame:
+                                  delay: str = "1 hour", run_id: str | None = None) -> DataFrame:
     """Left outer join of the player stream to the band stream within a time bound.
 
     A band matches a player when it arrived at most ``within`` before or
     after the player. Both streams are watermarked ``delay`` behind their
     latest arrival, so a row leaves the state once no partner can still
     come; an unmatched player is emitted with null band columns at that
-    point. Players still inside the bound when the input ends stay pending
-    until later input moves the watermark.
+    point. Players still inside the bound when the input ends stay pending in
+    the stream, as a band may yet come; the result has them unmatched.
     """
-    run = Run(spark, "band_player_outer_stream_join")
+    run = Run(spark, "band_player_outer_stream_join", run_id)
     players = decode_players(stream_table(spark, folder, "player_lines"), keep=["received_at"])
     bands = decode_bands(stream_table(spark, folder, "band_lines"), keep=["received_at"])
     joined = J.join_within(players, bands, "player_band", "band_id",
                            left_time="player_received_at", right_time="band_received_at",
                            before=within, after=within, left_delay=delay, right_delay=delay, how="left")
     ddl = PAIR_DDL + ", player_received_at TIMESTAMP, band_received_at TIMESTAMP"
-    return run_append(run, joined.select(*_cols(ddl)), ddl)
-
-
-def players_per_band_running(spark: SparkSession, folder: str) -> DataFrame:
+    emitted = run_append(run, joined.select(*_cols(ddl)), ddl)
+    players = decode_players(read_table(spark, folder, "player_lines"), keep=["received_at"])
+    times = decode_bands(read_table(spark, folder, "band_lines"), keep=["received_at"])
+    bound = F.expr(f"INTERVAL {within}")
+    partner = ((players["player_band"] == times["band_id"])
+               & F.col("band_received_at").between(F.col("player_received_at") - bound, F.col("player_received_at") + bound))
+    alone = players.join(times, partner, "left_anti")
+    pending = alone.exceptAll(emitted.where("band_received_at IS NULL").select(*alone.columns))
+    return emitted.unionByName(pending, allowMissingColumns=True)
+
+
+def players_per_band_running(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Running count of player rows per known band id."""
-    run = Run(spark, "players_per_band_running")
+    run = Run(spark, "players_per_band_running", run_id)
     players = decode_players(stream_table(spark, folder, "player_lines"))
     bands = decode_bands(read_table(spark, folder, "band_lines"))
     known = _pairs(players, bands, "left_semi")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rill.functions.json import parse
 from rill.operators import aggregates as A
 from rill.operators import records as R
 from rill.operators import transforms as X
@@ -73,53 +74,48 @@ SELECT Name, Horsepower FROM car_registry WHERE Name NOT IN (SELECT Name FROM la
 
 
 def car_stream(spark: SparkSession, folder: str, keep=()) -> DataFrame:
-    """Decoded cars as a stream; fails at start if the nine columns are not all there."""
-    cars = R.decode_car_lines(stream_table(spark, folder, "car_lines"), keep=keep)
-    R.conform(cars, R.CAR_SCHEMA)
-    return cars
+    """Decoded cars as a stream."""
+    return R.decode_car_lines(stream_table(spark, folder, "car_lines"), keep=keep)
 
 
-def car_records_decode(spark: SparkSession, folder: str) -> DataFrame:
+def car_records_decode(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Every non-blank car line as one typed car row."""
-    run = Run(spark, "car_records_decode")
+    run = Run(spark, "car_records_decode", run_id)
     return run_append(run, R.conform(car_stream(spark, folder), R.CAR_SCHEMA), R.CAR_SCHEMA)
 
 
-def car_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def car_line_rejects(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Car lines set aside with ``not_json``, ``no_name`` or ``bad_type``."""
-    run = Run(spark, "car_line_rejects")
-    lines = stream_table(spark, folder, "car_lines").withColumn("reason", R.car_reject_reason("line"))
-    kept, rejected = run.output("cars"), run.output("rejects")
-    drain(sinks.quarantine_sink(lines, F.col("reason").isNull(), kept, rejected,
-                                kept_columns=["file_name", "line_no", "line"],
-                                rejected_columns=["file_name", "line_no", "line", "reason"]),
-          run.checkpoint())
-    return sinks.read_table(spark, rejected, "file_name STRING, line_no INT, line STRING, reason STRING")
-
-
-def car_names(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, "car_names")
+    run = Run(spark, "car_line_rejects", run_id)
+    lines = stream_table(spark, folder, "car_lines").select("file_name", "line_no", "line", parse("line").alias("json"))
+    rejects = lines.withColumn("reason", R.car_reject_reason("json")).where("reason IS NOT NULL").drop("json")
+    return run_append(run, rejects, "file_name STRING, line_no INT, line STRING, reason STRING")
+
+
+def car_names(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    run = Run(spark, "car_names", run_id)
     return run_append(run, car_stream(spark, folder).select("Name"), "Name STRING")
 
 
-def powerful_cars(spark: SparkSession, folder: str, threshold: float = 140) -> DataFrame:
+def powerful_cars(spark: SparkSession, folder: str, threshold: float = 140, run_id: str | None = None) -> DataFrame:
     """Cars above ``threshold`` horsepower, a missing horsepower counting as 0."""
-    run = Run(spark, "powerful_cars")
+    run = Run(spark, "powerful_cars", run_id)
     cars = X.keep_above(car_stream(spark, folder), "Horsepower", threshold, missing_as=0)
     return run_append(run, cars, R.CAR_SCHEMA)
 
 
-def avg_powerful_horsepower(spark: SparkSession, folder: str, threshold: float = 140) -> DataFrame:
+def avg_powerful_horsepower(spark: SparkSession, folder: str, threshold: float = 140,
+                            run_id: str | None = None) -> DataFrame:
     """Running mean horsepower of the cars above ``threshold`` (null while none)."""
-    run = Run(spark, "avg_powerful_horsepower")
+    run = Run(spark, "avg_powerful_horsepower", run_id)
     cars = X.keep_above(car_stream(spark, folder), "Horsepower", threshold, missing_as=0)
     agg = A.running_aggregate(cars, "Horsepower", F.avg, "avg_horsepower")
     return run_complete(run, agg, "avg_horsepower DOUBLE")
 
 
-def cars_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+def cars_by_origin(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Running count of cars per exact ``Origin`` text; null is its own group."""
-    run = Run(spark, "cars_by_origin")
+    run = Run(spark, "cars_by_origin", run_id)
     agg = A.group_count(car_stream(spark, folder), ["Origin"], "count")
     return run_complete(run, agg, "Origin STRING, count BIGINT")
 
@@ -131,14 +127,14 @@ def _derby_url(run: Run) -> str:
 
 
 def cars_to_jdbc(spark: SparkSession, folder: str, *, url: str | None = None,
-                 table: str = "cars") -> DataFrame:
+                 table: str = "cars", run_id: str | None = None) -> DataFrame:
     """Append every batch of cars, nine columns, to a relational table.
 
     ``url`` defaults to an embedded Derby database in the run folder, which
     only a local-mode session can reach; on a cluster pass the URL of the
     database every executor can reach.
     """
-    run = Run(spark, "cars_to_jdbc")
+    run = Run(spark, "cars_to_jdbc", run_id)
     url = url or _derby_url(run)
     drain(jdbc.append_sink(car_stream(spark, folder), url, table), run.checkpoint())
     return jdbc.read(spark, url, table).select(
@@ -146,9 +142,10 @@ def cars_to_jdbc(spark: SparkSession, folder: str, *, url: str | None = None,
 
 
 def cars_to_jdbc_idempotent(spark: SparkSession, folder: str, *, url: str | None = None,
-                            table: str = "cars_tagged", query_id: str = "cars-to-jdbc") -> DataFrame:
+                            table: str = "cars_tagged", query_id: str = "cars-to-jdbc",
+                            run_id: str | None = None) -> DataFrame:
     """Append cars tagged with ``query_id`` and ``batch_id``; a retried batch replaces its rows."""
-    run = Run(spark, "cars_to_jdbc_idempotent")
+    run = Run(spark, "cars_to_jdbc_idempotent", run_id)
     url = url or _derby_url(run)
     drain(jdbc.replace_batch_sink(car_stream(spark, folder), url, table, query_id), run.checkpoint())
     return jdbc.read(spark, url, table).select(
@@ -173,23 +170,24 @@ def merge_into_registry(spark: SparkSession, run: Run, registry: DataFrame, upda
                         order_type: str) -> DataFrame:
     """Merge each batch of updates into a keyed copy of ``registry``; return the store."""
     store = KeyedTable(spark, run.output("store"), ["Name"], order="_order")
-    store.create(registry.select("Name", F.col("Horsepower").cast("int"),
-                                 F.lit(None).cast(order_type).alias("_order")))
+    if not store.exists():
+        store.create(registry.select("Name", F.col("Horsepower").cast("int"),
+                                     F.lit(None).cast(order_type).alias("_order")))
     drain(sinks.batch_sink(updates, lambda batch, batch_id: store.merge(batch)), run.checkpoint())
     return store.read()
 
 
-def car_horsepower_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def car_horsepower_upsert(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """The car store after merging every car's horsepower, latest line winning."""
-    run = Run(spark, "car_horsepower_upsert")
+    run = Run(spark, "car_horsepower_upsert", run_id)
     updates = horsepower_updates(car_stream(spark, folder, keep=LINE_KEYS), ["modified_at", "file_name", "line_no"])
     order_type = "struct<modified_at:timestamp,file_name:string,line_no:int>"
     return merge_into_registry(spark, run, read_table(spark, folder, "car_registry"), updates, order_type)
 
 
-def car_horsepower_upsert_rows(spark: SparkSession, folder: str) -> DataFrame:
+def car_horsepower_upsert_rows(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """The same store, written one row at a time with bound parameters."""
-    run = Run(spark, "car_horsepower_upsert_rows")
+    run = Run(spark, "car_horsepower_upsert_rows", run_id)
     db = run.path("store.sqlite")
     import os
 
@@ -230,9 +228,9 @@ def _write_partition(writer: rows.KeyedRowWriter):
 
 
 def cars_to_kafka_keyed(spark: SparkSession, folder: str, *, topic: str = "cars",
-                        bootstrap_servers: str | None = None) -> DataFrame:
+                        bootstrap_servers: str | None = None, run_id: str | None = None) -> DataFrame:
     """Publish each car: key the upper-cased name, value the name."""
-    run = Run(spark, "cars_to_kafka_keyed")
+    run = Run(spark, "cars_to_kafka_keyed", run_id)
     recs = car_stream(spark, folder).select(F.upper("Name").alias("key"), F.col("Name").alias("value"))
     out = run.output("topic")
     drain(topic_sink(recs, topic, bootstrap_servers=bootstrap_servers, archive_path=out), run.checkpoint())
@@ -240,9 +238,9 @@ def cars_to_kafka_keyed(spark: SparkSession, folder: str, *, topic: str = "cars"
 
 
 def cars_to_kafka_json(spark: SparkSession, folder: str, *, topic: str = "cars-json",
-                       bootstrap_servers: str | None = None) -> DataFrame:
+                       bootstrap_servers: str | None = None, run_id: str | None = None) -> DataFrame:
     """Publish each car keyed by name, the value the whole record as JSON."""
-    run = Run(spark, "cars_to_kafka_json")
+    run = Run(spark, "cars_to_kafka_json", run_id)
     recs = car_stream(spark, folder).select(
         F.col("Name").alias("key"), F.to_json(F.struct(*R.CAR_COLUMNS)).alias("value"))
     out = run.output("topic")

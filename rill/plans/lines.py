@@ -58,28 +58,28 @@ def lines_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "text_lines")
 
 
-def short_lines(spark: SparkSession, folder: str, max_chars: int = 5) -> DataFrame:
+def short_lines(spark: SparkSession, folder: str, max_chars: int = 5, run_id: str | None = None) -> DataFrame:
     """Lines of at most ``max_chars`` code points, appended as they arrive."""
-    run = Run(spark, "short_lines")
+    run = Run(spark, "short_lines", run_id)
     return run_append(run, X.keep_short(lines_stream(spark, folder), "value", max_chars).select("value"),
                       "value STRING")
 
 
-def running_line_count(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, "running_line_count")
+def running_line_count(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    run = Run(spark, "running_line_count", run_id)
     return run_complete(run, A.running_count(lines_stream(spark, folder), "lineCount"), "lineCount BIGINT")
 
 
-def running_number_sum(spark: SparkSession, folder: str) -> DataFrame:
+def running_number_sum(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Running sum of the lines that read as lenient integers."""
-    run = Run(spark, "running_number_sum")
+    run = Run(spark, "running_number_sum", run_id)
     agg = A.running_aggregate(lines_stream(spark, folder), lenient_int("value"), F.sum, "agg_so_far")
     return run_complete(run, agg, "agg_so_far BIGINT")
 
 
-def running_number_stats(spark: SparkSession, folder: str) -> DataFrame:
+def running_number_stats(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Running count, min, max and mean of the lines that read as lenient integers."""
-    run = Run(spark, "running_number_stats")
+    run = Run(spark, "running_number_stats", run_id)
     n = lenient_int("value")
     agg = lines_stream(spark, folder).agg(
         F.count(n).alias("n_numbers"), F.min(n).alias("min_value"),
@@ -87,20 +87,20 @@ def running_number_stats(spark: SparkSession, folder: str) -> DataFrame:
     return run_complete(run, agg, "n_numbers BIGINT, min_value INT, max_value INT, avg_value DOUBLE")
 
 
-def running_name_counts(spark: SparkSession, folder: str) -> DataFrame:
+def running_name_counts(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Running count of each exact line."""
-    run = Run(spark, "running_name_counts")
+    run = Run(spark, "running_name_counts", run_id)
     agg = A.group_count(lines_stream(spark, folder), [F.col("value").alias("name")], "count")
     return run_complete(run, agg, "name STRING, count BIGINT")
 
 
-def running_name_counts_update(spark: SparkSession, folder: str) -> DataFrame:
+def running_name_counts_update(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Per-line counts in update mode, upserted by name into a keyed table.
 
     Only the names a batch changed are emitted and merged, so a batch costs
     what it touched rather than the whole table.
     """
-    run = Run(spark, "running_name_counts_update")
+    run = Run(spark, "running_name_counts_update", run_id)
     store = KeyedTable(spark, run.output("store"), ["name"])
     agg = A.group_count(lines_stream(spark, folder), [F.col("value").alias("name")], "count")
     drain(sinks.batch_sink(agg, lambda batch, batch_id: store.merge(batch), mode="update"), run.checkpoint())
@@ -109,20 +109,20 @@ def running_name_counts_update(spark: SparkSession, folder: str) -> DataFrame:
     return store.read().select("name", "count")
 
 
-def running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+def running_word_counts(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Running count of each word, words split at single spaces, empty ones dropped."""
-    run = Run(spark, "running_word_counts")
+    run = Run(spark, "running_word_counts", run_id)
     words = X.tokens(lines_stream(spark, folder), "value", drop_empty=True)
     return run_complete(run, A.group_count(words, ["word"], "count"), "word STRING, count BIGINT")
 
 
-def word_batches_to_text(spark: SparkSession, folder: str) -> DataFrame:
+def word_batches_to_text(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Write each batch's words as text, one folder per batch second, one token per line.
 
     Folders are ``batch_id=<micro-batch>/batch=<epoch second>``, so seconds
     without input get none and rewriting a micro-batch replaces its folder.
     """
-    run = Run(spark, "word_batches_to_text")
+    run = Run(spark, "word_batches_to_text", run_id)
     words = X.tokens(lines_stream(spark, folder), "value", keep=[epoch_second("received_at").alias("batch")])
     root = run.output("text")
     drain(sinks.batch_folder_sink(words.select("word", "batch"), root, fmt="text", partition_by=["batch"]),
@@ -131,9 +131,9 @@ def word_batches_to_text(spark: SparkSession, folder: str) -> DataFrame:
     return back.select(F.timestamp_seconds("batch").alias("batch_start"), F.col("value").alias("word"))
 
 
-def batch_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+def batch_word_counts(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Count of each non-empty word within each one-second batch."""
-    run = Run(spark, "batch_word_counts")
+    run = Run(spark, "batch_word_counts", run_id)
     words = X.tokens(lines_stream(spark, folder), "value", drop_empty=True,
                      keep=[second_start("received_at").alias("batch_start")])
 
@@ -145,9 +145,9 @@ def batch_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lines_upper_to_kafka(spark: SparkSession, folder: str, *, topic: str = "lines-upper",
-                         bootstrap_servers: str | None = None) -> DataFrame:
+                         bootstrap_servers: str | None = None, run_id: str | None = None) -> DataFrame:
     """Publish every line upper-cased (full Unicode rules) with a null key."""
-    run = Run(spark, "lines_upper_to_kafka")
+    run = Run(spark, "lines_upper_to_kafka", run_id)
     recs = lines_stream(spark, folder).select(F.lit(None).cast("string").alias("key"),
                                               F.upper("value").alias("value"))
     out = run.output("topic")

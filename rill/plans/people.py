@@ -79,8 +79,9 @@ FROM ({_MARKED_PEOPLE_SQL}) WHERE decoded GROUP BY batch_start, firstName
 """
 
 
-def _decode_with_quarantine(spark: SparkSession, folder: str, job: str) -> tuple[Run, str, str]:
-    run = Run(spark, job)
+def people_decode(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Person lines that decode, as eight typed columns; the rest are quarantined."""
+    run = Run(spark, "people_decode", run_id)
     marked = R.mark_person_lines(stream_table(spark, folder, "person_lines"),
                                  keep=["file_name", "line_no", "line"])
     kept, rejected = run.output("people"), run.output("rejects")
@@ -88,46 +89,43 @@ def _decode_with_quarantine(spark: SparkSession, folder: str, job: str) -> tuple
                                 kept_columns=R.PERSON_COLUMNS,
                                 rejected_columns=["file_name", "line_no", "line"]),
           run.checkpoint())
-    return run, kept, rejected
-
-
-def people_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Person lines that decode, as eight typed columns; the rest are quarantined."""
-    _, kept, _ = _decode_with_quarantine(spark, folder, "people_decode")
     return sinks.read_table(spark, kept, PERSON_DDL)
 
 
-def person_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantined person lines, with file and line number."""
-    _, _, rejected = _decode_with_quarantine(spark, folder, "person_line_rejects")
-    return sinks.read_table(spark, rejected, REJECT_DDL)
+def person_line_rejects(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """The person lines that don't decode, with file and line number."""
+    marked = R.mark_person_lines(stream_table(spark, folder, "person_lines"), keep=["file_name", "line_no", "line"])
+    return run_append(Run(spark, "person_line_rejects", run_id),
+                      marked.where("NOT decoded").select("file_name", "line_no", "line"), REJECT_DDL)
 
 
 def people_stream(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     return R.decode_person_lines(stream_table(spark, folder, "person_lines"), keep=keep)
 
 
-def people_ages(spark: SparkSession, folder: str, as_of: dt.date = AGES_AS_OF) -> DataFrame:
+def people_ages(spark: SparkSession, folder: str, as_of: dt.date = AGES_AS_OF,
+                run_id: str | None = None) -> DataFrame:
     """Each person's full name and age in completed years on ``as_of``."""
-    run = Run(spark, "people_ages")
+    run = Run(spark, "people_ages", run_id)
     return run_append(run, X.full_name_and_age(people_stream(spark, folder), as_of), "fullName STRING, age INT")
 
 
-def people_small_names(spark: SparkSession, folder: str) -> DataFrame:
+def people_small_names(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """First and middle name of each person, as two rows."""
-    run = Run(spark, "people_small_names")
+    run = Run(spark, "people_small_names", run_id)
     names = X.columns_as_rows(people_stream(spark, folder), ["firstName", "middleName"], alias="name")
     return run_append(run, names, "name STRING")
 
 
-def high_income_people(spark: SparkSession, folder: str, threshold: int = 80000) -> DataFrame:
-    run = Run(spark, "high_income_people")
+def high_income_people(spark: SparkSession, folder: str, threshold: int = 80000,
+                       run_id: str | None = None) -> DataFrame:
+    run = Run(spark, "high_income_people", run_id)
     return run_append(run, X.keep_above(people_stream(spark, folder), "salary", threshold), PERSON_DDL)
 
 
-def batch_people_count(spark: SparkSession, folder: str) -> DataFrame:
+def batch_people_count(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Decoded people per one-second batch; 0 for a batch where none decodes."""
-    run = Run(spark, "batch_people_count")
+    run = Run(spark, "batch_people_count", run_id)
     marked = R.mark_person_lines(stream_table(spark, folder, "person_lines"), keep=["modified_at"])
 
     def agg(batch: DataFrame) -> DataFrame:
@@ -138,9 +136,9 @@ def batch_people_count(spark: SparkSession, folder: str) -> DataFrame:
                          "batch_start TIMESTAMP, n_people BIGINT")
 
 
-def batch_first_name_counts(spark: SparkSession, folder: str) -> DataFrame:
+def batch_first_name_counts(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Count of each exact first name within each one-second batch."""
-    run = Run(spark, "batch_first_name_counts")
+    run = Run(spark, "batch_first_name_counts", run_id)
 
     def agg(batch: DataFrame) -> DataFrame:
         return (batch.groupBy(second_start("modified_at").alias("batch_start"), "firstName")
@@ -151,9 +149,9 @@ def batch_first_name_counts(spark: SparkSession, folder: str) -> DataFrame:
                          "batch_start TIMESTAMP, firstName STRING, count BIGINT")
 
 
-def batch_name_reduce(spark: SparkSession, folder: str) -> DataFrame:
+def batch_name_reduce(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """(firstName, 1) pairs summed by key within each one-second batch."""
-    run = Run(spark, "batch_name_reduce")
+    run = Run(spark, "batch_name_reduce", run_id)
     pairs = people_stream(spark, folder, keep=["modified_at"]).select(
         second_start("modified_at").alias("batch_start"), "firstName", F.lit(1).alias("one"))
 
@@ -164,13 +162,13 @@ def batch_name_reduce(spark: SparkSession, folder: str) -> DataFrame:
                          "batch_start TIMESTAMP, firstName STRING, total BIGINT")
 
 
-def people_json_batches(spark: SparkSession, folder: str) -> DataFrame:
+def people_json_batches(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Write each batch of people as JSON lines, one folder per batch second.
 
     Folders are ``batch_id=<micro-batch>/batch=<epoch second>``; rewriting
     a micro-batch replaces its folder. Returns the rows read back.
     """
-    run = Run(spark, "people_json_batches")
+    run = Run(spark, "people_json_batches", run_id)
     people = people_stream(spark, folder, keep=["modified_at"]).select(
         epoch_second("modified_at").alias("batch"), *R.PERSON_COLUMNS)
     root = run.output("json")

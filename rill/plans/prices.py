@@ -54,42 +54,36 @@ def price_stream(spark: SparkSession, folder: str) -> DataFrame:
     return R.decode_price_lines(stream_table(spark, folder, "price_lines"))
 
 
-def price_files_stream(spark: SparkSession, folder: str) -> DataFrame:
+def price_files_stream(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Every non-empty price line, present or landing later, as (company, date, value)."""
-    run = Run(spark, "price_files_stream")
+    run = Run(spark, "price_files_stream", run_id)
     return run_append(run, price_stream(spark, folder), PRICE_DDL)
 
 
-def _strict_with_quarantine(spark: SparkSession, folder: str, job: str,
-                            start: dt.datetime | None) -> tuple[str, str]:
-    run = Run(spark, job)
-    lines = stream_table(spark, folder, "price_lines")
-    if start is not None:
-        lines = landed_after(lines, start)
+def new_price_files(spark: SparkSession, folder: str, start: dt.datetime = NEW_FILES_AFTER,
+                    run_id: str | None = None) -> DataFrame:
+    """Strictly decoded lines of files modified strictly after ``start``; the rest are quarantined."""
+    run = Run(spark, "new_price_files", run_id)
+    lines = landed_after(stream_table(spark, folder, "price_lines"), start)
     marked = R.mark_price_lines(lines, keep=["file_name", "line_no", "line"])
     kept, rejected = run.output("prices"), run.output("rejects")
     drain(sinks.quarantine_sink(marked, F.col("strict"), kept, rejected,
                                 kept_columns=R.PRICE_COLUMNS,
                                 rejected_columns=["file_name", "line_no", "line"]),
           run.checkpoint())
-    return kept, rejected
-
-
-def new_price_files(spark: SparkSession, folder: str, start: dt.datetime = NEW_FILES_AFTER) -> DataFrame:
-    """Strictly decoded lines of files modified strictly after ``start``."""
-    kept, _ = _strict_with_quarantine(spark, folder, "new_price_files", start)
     return sinks.read_table(spark, kept, PRICE_DDL)
 
 
-def price_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def price_line_rejects(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """All price lines that strict decoding rejects, empty lines included."""
-    _, rejected = _strict_with_quarantine(spark, folder, "price_line_rejects", None)
-    return sinks.read_table(spark, rejected, REJECT_DDL)
+    marked = R.mark_price_lines(stream_table(spark, folder, "price_lines"), keep=["file_name", "line_no", "line"])
+    return run_append(Run(spark, "price_line_rejects", run_id),
+                      marked.where("NOT coalesce(strict, false)").select("file_name", "line_no", "line"), REJECT_DDL)
 
 
-def price_company_stats(spark: SparkSession, folder: str) -> DataFrame:
+def price_company_stats(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Running count, min, max and sum of price, first and last date, per company."""
-    run = Run(spark, "price_company_stats")
+    run = Run(spark, "price_company_stats", run_id)
     prices = price_stream(spark, folder).filter(F.col("value").isNotNull())
     agg = prices.groupBy("company").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min("value").alias("min_value"),
@@ -99,11 +93,11 @@ def price_company_stats(spark: SparkSession, folder: str) -> DataFrame:
                                   "sum_value DOUBLE, first_date DATE, last_date DATE")
 
 
-def price_rows_distinct(spark: SparkSession, folder: str) -> DataFrame:
+def price_rows_distinct(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Each distinct (company, date, value) once, emitted when first seen.
 
     Spark keeps the rows seen so far in its state store; with no event time
     to bound them, that state grows with the number of distinct rows.
     """
-    run = Run(spark, "price_rows_distinct")
+    run = Run(spark, "price_rows_distinct", run_id)
     return run_append(run, price_stream(spark, folder).dropDuplicates(R.PRICE_COLUMNS), PRICE_DDL)

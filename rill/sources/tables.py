@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+#: A thousand years, as a file stream's option.
+ANY_AGE = "365000d"
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -32,7 +36,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, *,
     files inside it when it is a folder, so later files are picked up too.
     """
     schema = table_schema(spark, folder, name)
-    reader = spark.readStream.schema(schema)
+    # A file older than maxFileAge before the newest one would be skipped: no landed file is too old.
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(folder, name)
@@ -42,7 +47,17 @@ def stream_table(spark: SparkSession, folder: str, name: str, *,
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.getFileStatus(hpath).isDirectory())
+    files, where = hadoop_path(spark, path)
+    return bool(files.getFileStatus(where).isDirectory())
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path in it, as Hadoop objects."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job has finished writing the folder ``path``."""
+    files, marker = hadoop_path(spark, f"{path}/_SUCCESS")
+    return bool(files.exists(marker))

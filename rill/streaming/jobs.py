@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -46,10 +46,11 @@ class Run:
 
     spark: SparkSession
     job: str
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
+    run_id: str | None = None
     root: str | None = None
 
     def __post_init__(self) -> None:
+        self.run_id = self.run_id or uuid.uuid4().hex[:12]
         base = self.root or shared_root(self.spark)
         self.base = f"{base}/rill/{self.job}/{self.run_id}"
 
@@ -85,6 +86,15 @@ def drain(writer: DataStreamWriter, checkpoint: str, *, query_name: str | None =
     return query
 
 
+def run_every(writer: DataStreamWriter, checkpoint: str, interval: str = "1 second") -> StreamingQuery:
+    """Start ``writer`` and keep it running: every ``interval`` it processes what has arrived.
+
+    The caller stops the query. Started again with the same checkpoint it
+    goes on after the last finished batch.
+    """
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+
+
 def run_continuous(writer: DataStreamWriter, checkpoint: str, interval: str = "2 seconds") -> StreamingQuery:
     """Start ``writer`` in continuous processing mode, checkpointing every ``interval``.
 
@@ -93,7 +103,3 @@ def run_continuous(writer: DataStreamWriter, checkpoint: str, interval: str = "2
     caller stops the query.
     """
     return writer.option("checkpointLocation", checkpoint).trigger(continuous=interval).start()
-
-
-def is_streaming(df: DataFrame) -> bool:
-    return df.isStreaming

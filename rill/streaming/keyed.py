@@ -1,13 +1,11 @@
 """A keyed table that streaming batches merge into.
 
-The table is Parquet, hash-partitioned into ``buckets`` folders by key,
-each written by its own task (a fixed partition count, so adaptive
-execution does not fold a small batch's folders into one writer). A
-merge rewrites only the buckets its updates touch, using dynamic partition
-overwrite, so the cost of a batch grows with the batch and the touched
-buckets, not with the whole table. Merges are idempotent: replaying a batch
-leaves the same table, which makes the store safe under at-least-once
-``foreachBatch`` delivery.
+The table is Parquet, hash-partitioned into buckets by key. A merge writes
+new files for the buckets its updates touch and then a new version, a small
+table that says which files each bucket has; readers take the newest
+complete version. A merge that breaks off leaves the table as it was, and
+repeating one leaves the same table, so at-least-once ``foreachBatch``
+delivery is safe. One query writes a table at a time.
 
 Two ways to resolve a key present on both sides:
 
@@ -22,14 +20,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
+from rill.sources.tables import hadoop_path, is_complete
+
+BUCKET, VERSION = "_bucket", "_version"
 
 
 class KeyedTable:
+    """The table at ``path``; ``buckets`` bounds the tasks that write a merge, and stays as first chosen."""
+
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], *,
                  buckets: int = 64, order: str | None = None) -> None:
         self.spark = spark
@@ -37,65 +38,83 @@ class KeyedTable:
         self.key = list(key)
         self.buckets = buckets
         self.order = order
-
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
-
-    def _raw(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return None
-            raise
+        self._written: set[int] = set()
 
     def exists(self) -> bool:
-        return self._raw() is not None
+        """Whether the table has been given rows."""
+        return bool(self._files()[1])
 
     def create(self, initial: DataFrame) -> None:
         """Write the initial content; one row per key is expected."""
         if self.order and self.order not in initial.columns:
             initial = initial.withColumn(self.order, F.lit(None))
-        (self._bucketed(initial).repartition(self.buckets, BUCKET).write.mode("overwrite")
-         .partitionBy(BUCKET).parquet(self.path))
+        self._write(self._bucketed(initial), {})
 
     def read(self, *, keep_order: bool = False) -> DataFrame:
-        df = self._raw()
-        if df is None:
+        files = self._files()[1]
+        if not files:
             raise FileNotFoundError(f"keyed table {self.path} has not been created")
         drop = [BUCKET] + ([self.order] if self.order and not keep_order else [])
-        return df.drop(*drop)
+        return self._load(files).drop(*drop)
 
     def merge(self, updates: DataFrame) -> None:
         """Merge ``updates`` (same columns as the table) into the table."""
-        upd = self._bucketed(updates)
-        current = self._raw()
-        if current is None:
-            merged = self._resolve(upd)
-        else:
-            # At most `buckets` rows, so the broadcast size is bounded.
-            touched = upd.select(BUCKET).distinct()
-            cur = current.join(F.broadcast(touched), BUCKET, "left_semi")
-            cols = [c for c in cur.columns]
-            upd = upd.select(*cols)
-            if self.order is None:
-                merged = cur.join(upd.select(*self.key), self.key, "left_anti").unionByName(upd)
-                merged = self._resolve(merged)
-            else:
-                merged = self._resolve(cur.unionByName(upd))
-        # The folder is read above and overwritten below: cut the lineage
-        # with a reliable checkpoint in the shared checkpoint folder.
-        merged = merged.checkpoint(eager=True)
-        (merged.repartition(self.buckets, BUCKET).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
-
-    def _resolve(self, df: DataFrame) -> DataFrame:
-        """One row per key: the greatest order, or the row itself."""
-        values = [c for c in df.columns if c not in self.key and c not in (BUCKET, self.order)]
-        if self.order is None:
+        new = self._resolve(self._bucketed(updates), self.order).persist()
+        try:
+            touched = {r[0] for r in new.select(BUCKET).distinct().collect()}
+            files = self._files()[1]
+            stored = {bucket: version for bucket, version in files.items() if bucket in touched}
+            merged = new
+            if stored and self.order:
+                merged = self._resolve(self._load(stored).unionByName(new), self.order)
+            elif stored:
+                both = self._load(stored).withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+                merged = self._resolve(both, "_new").drop("_new")
+            if touched:
+                self._write(merged, files)
+        finally:
+            new.unpersist()
+
+    def _bucketed(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
+
+    def _files(self) -> tuple[int, dict[int, int]]:
+        """The newest complete version, and for each bucket the version that wrote its files."""
+        files, folder = hadoop_path(self.spark, f"{self.path}/versions")
+        found = sorted((int(s.getPath().getName()) for s in files.listStatus(folder)), reverse=True) if files.exists(folder) else []
+        for number in found:
+            if is_complete(self.spark, f"{self.path}/versions/{number}"):
+                rows = self.spark.read.schema(f"{BUCKET} INT, {VERSION} INT").parquet(f"{self.path}/versions/{number}").collect()
+                return number, {r[0]: r[1] for r in rows}
+        return 0, {}
+
+    def _load(self, files: dict[int, int]) -> DataFrame:
+        root = f"{self.path}/data"
+        return (self.spark.read.option("basePath", root)
+                .parquet(*(f"{root}/{VERSION}={version}/{BUCKET}={bucket}" for bucket, version in files.items()))
+                .drop(VERSION))
+
+    def _write(self, rows: DataFrame, before: dict[int, int]) -> None:
+        """Write the buckets of ``rows`` and then the version that has them in place of those ``before``."""
+        number = self._files()[0] + 1
+        folder = f"{self.path}/data/{VERSION}={number}"
+        rows.repartition(self.buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+        self._written.add(number)
+        files, where = hadoop_path(self.spark, folder)
+        names = [s.getPath().getName() for s in files.listStatus(where)]
+        after = before | {int(n.partition("=")[2]): number for n in names if n.startswith(f"{BUCKET}=")}
+        (self.spark.createDataFrame(list(after.items()), f"{BUCKET} INT, {VERSION} INT").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.path}/versions/{number}"))
+        # Files that this object wrote and neither this version nor the last one uses.
+        for old in self._written - {*after.values(), *before.values()}:
+            files.delete(hadoop_path(self.spark, f"{self.path}/data/{VERSION}={old}")[1], True)
+            self._written.discard(old)
+
+    def _resolve(self, df: DataFrame, order: str | None) -> DataFrame:
+        """One row per key, that of the greatest ``order``; all rows without one."""
+        if order is None:
             return df
-        winner = F.max(F.struct(F.col(self.order).alias("o"), *[F.col(c) for c in values])).alias("w")
+        values = [c for c in df.columns if c not in (*self.key, BUCKET, order)]
+        winner = F.max(F.struct(F.col(order).alias("o"), *values)).alias("w")
         return (df.groupBy(*self.key, BUCKET).agg(winner)
-                .select(*self.key, BUCKET, F.col("w.o").alias(self.order),
-                        *[F.col("w." + c).alias(c) for c in values]))
+                .select(*self.key, BUCKET, F.col("w.o").alias(order), *[F.col("w." + c).alias(c) for c in values]))
