@@ -17,8 +17,13 @@ from rill.sources.tables import read_table
 from rill.streaming.jobs import Run
 
 
+#: Documents handed to Python at a time; Spark's default of 10,000 takes much memory with long texts.
+BATCH_ROWS = 1000
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the text model knows."""
+    _small_batches(spark)
     return languages.in_known_language(docs, languages.fit(docs))
 
 
@@ -29,6 +34,7 @@ def no_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
+    _small_batches(spark)
     dropped = held(near_copies.near_copies(docs).where("NOT kept").select("doc_id").distinct())
     return docs.join(sized(dropped), "doc_id", "left_anti").select(docs.columns)
 
@@ -40,10 +46,16 @@ def no_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's token ids, with digests of them and of the text that they give back."""
+    _small_batches(spark)
     tokens = pieces.tokenized(docs, pieces.default_model())
     return pieces.digests(tokens, "ids")
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Set the session's batch size for Python; results don't depend on it."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 STAGES = [
     ("language", known_language),
     ("boilerplate lines", no_boilerplate),
