@@ -22,8 +22,8 @@ SHINGLE_WORDS = 5
 SAMPLES = 12
 #: Samples that a row of a sorted list carries.
 CARRIED = 4
-#: Neighbours compared in each sorted list: first all, then only across groups found so far.
-NEAR, FAR = 2, 16
+#: Neighbours compared in each sorted list, pass by pass; later passes skip pairs that were tried or are in one group.
+REACHES = (2, 5, 16)
 
 _WORD = re.compile(r"\w+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -48,8 +48,9 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", t
       number of their occurrence, so repeats count.
     * For each sample the texts are sorted by it and the next three, so that
       texts that agree in several stand side by side. Close neighbours are
-      aligned; then wider ones that are not yet in one group. The number of
-      pairs grows with the number of texts, however large a group is.
+      aligned; then wider ones that are not yet in one group, so a text that
+      has found its group is not compared with all of it. The number of pairs
+      grows with the number of texts, however large a group is.
 
     A text without words is alone in its group unless its id repeats. Rows
     with a null id get a null ``class_id`` and are kept. Rows that share an
@@ -64,13 +65,21 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", t
     lists = held(texts.where("size > 0").select("id", "size", F.explode(F.array(*(
         F.struct(F.lit(i).alias("list"), F.array(*(F.col("sample")[(i + k) % SAMPLES] for k in range(CARRIED)))
                  .alias("values")) for i in range(SAMPLES)))).alias("entry")).select("id", "size", "entry.*"))
-    links = _aligned(source, _neighbours(lists.withColumn("group", F.col("id")), NEAR, similarity), similarity)
-    groups = connected_components(links)
-    wide = lists.join(groups, F.col("id") == F.col("node"), "left").select(
-        "id", "size", "list", "values", F.coalesce("component", "id").alias("group"))
-    more = _aligned(source, _neighbours(wide, FAR, similarity), similarity)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = tried = None
+    for reach in REACHES:
+        groups = lists.withColumn("group", F.col("id")) if links is None else (
+            lists.join(connected_components(links), F.col("id") == F.col("node"), "left")
+            .select("id", "size", "list", "values", F.coalesce("component", "id").alias("group")))
+        new = _neighbours(groups, reach, similarity)
+        if tried is not None:
+            new = new.join(tried, ["a", "b"], "left_anti")
+        new = held(new.repartition(tasks, "a"))  # few bytes, but much work each
+        found = _aligned(source, new, similarity)
+        links = found if links is None else links.union(found)
+        tried = new if tried is None else tried.union(new)
     copies = prints.join(texts.select("words", F.col("id").alias("first")), "words").select("id", "first")
-    classes = held(connected_components(links.union(more).union(copies)))
+    classes = held(connected_components(links.union(copies)))
     return docs.select(key).join(sized(classes), F.col(key) == F.col("node"), "left").select(
         key, F.coalesce("component", key).alias("class_id"),
         F.coalesce(F.col("component") == F.col(key), F.lit(True)).alias("kept"))
@@ -85,7 +94,7 @@ def _neighbours(lists: DataFrame, reach: int, similarity: float) -> DataFrame:
     order = ["list", "values", "id"]
     pairs = (lists.repartitionByRange(*order).sortWithinPartitions(*order)
              .mapInArrow(lambda batches: _pairs(batches, reach, similarity), f"a {kind}, b {kind}"))
-    return held(pairs.distinct())
+    return pairs.distinct()
 
 
 def _pairs(batches: Iterator[pa.RecordBatch], reach: int, similarity: float) -> Iterator[pa.RecordBatch]:
