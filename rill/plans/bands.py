@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rill.functions import is_blank
+from rill.functions import json as JS
 from rill.operators import aggregates as A
 from rill.operators import joins as J
 from rill.operators import records as R
@@ -50,6 +52,22 @@ PLAYERS_WITHOUT_BAND_SQL = (f"SELECT {_PLAYER_COLS} FROM ({_PLAYERS_SQL}) p "
 PLAYERS_PER_BAND_SQL = (f"SELECT player_band AS band_id, count(*) AS n_players FROM ({PLAYERS_WITH_BAND_SQL}) "
                         f"GROUP BY player_band")
 
+BAND_PROFILES_SQL = f"""
+WITH details AS (
+    SELECT band_id, band_name AS name, band_hometown AS hometown, band_year AS year
+    FROM (SELECT received_at, value, {Q.json_columns('value', Q.BAND_FIELDS, 'band_')}
+          FROM band_lines WHERE {Q.not_blank('value')})
+    WHERE band_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY band_id ORDER BY received_at DESC NULLS LAST, value DESC) = 1),
+players AS ({_PLAYERS_SQL}),
+members AS (SELECT player_band, count(DISTINCT player_id) AS n FROM players GROUP BY player_band),
+played AS (SELECT player_band, list(DISTINCT guitar ORDER BY guitar) AS guitars
+           FROM (SELECT player_band, unnest(player_guitars) AS guitar FROM players)
+           WHERE guitar IS NOT NULL GROUP BY player_band)
+SELECT band_id, name, hometown, year, coalesce(n, 0) AS n_players, coalesce(guitars, []) AS guitars
+FROM details LEFT JOIN members ON members.player_band = band_id LEFT JOIN played ON played.player_band = band_id
+"""
+
 
 def decode_bands(lines: DataFrame, keep=()) -> DataFrame:
     return J.prefixed(R.decode_json_lines(lines, R.BAND_SCHEMA, line="value", keep=keep), "band")
@@ -167,6 +185,61 @@ def players_per_band_running(spark: SparkSession, folder: str, run_id: str | Non
     return run_complete(run, agg, "band_id BIGINT, n_players BIGINT")
 
 
+def band_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every band with its latest details, its number of players and the guitars they play.
+
+    Players and guitars are made distinct per band before they are gathered,
+    so a very popular band is spread over many tasks.
+    """
+    lines = decode_bands(read_table(spark, folder, "band_lines"), keep=["received_at", "value"])
+    latest = F.max_by(F.struct("band_name", "band_hometown", "band_year"), F.struct("band_received_at", "band_value"))
+    bands = lines.where("band_id IS NOT NULL").groupBy("band_id").agg(latest.alias("latest"))
+    players = decode_players(read_table(spark, folder, "player_lines")).withColumnRenamed("player_band", "band_id")
+    members = (players.where("player_id IS NOT NULL").select("band_id", "player_id").distinct()
+               .groupBy("band_id").agg(F.count("*").alias("n_players")))
+    played = (players.select("band_id", F.explode("player_guitars").alias("guitar")).distinct()
+              .groupBy("band_id").agg(F.sort_array(F.collect_list("guitar")).alias("guitars")))
+    return bands.join(members, "band_id", "left").join(played, "band_id", "left").select(
+        "band_id", F.col("latest.band_name").alias("name"), F.col("latest.band_hometown").alias("hometown"),
+        F.col("latest.band_year").alias("year"), F.coalesce("n_players", F.lit(0).cast("long")).alias("n_players"),
+        F.coalesce("guitars", F.array().cast("array<bigint>")).alias("guitars"))
+
+
+def player_field_types(lines: DataFrame) -> DataFrame:
+    """One row with the type that all values of each player field share; ``VARIANT`` where they mix."""
+    parsed = lines.select(JS.parse("value").alias("v"))
+    return parsed.select(*[JS.member(F.col("v"), f.name).alias(f.name) for f in R.PLAYER_SCHEMA]).agg(
+        *[F.schema_of_variant_agg(f.name).alias(f.name) for f in R.PLAYER_SCHEMA])
+
+
+def player_lines_inferred(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Streamed players decoded with the types found in the whole player table.
+
+    ``id``, ``name`` and ``band`` come as text, so a field that holds numbers
+    in some lines and text in others loses neither. ``differs`` lists the
+    fields whose value the declared types would turn into null. The run's
+    ``types`` output has each field's inferred and declared type.
+    """
+    run = Run(spark, "player_lines_inferred", run_id)
+    inferred = player_field_types(read_table(spark, folder, "player_lines")).first().asDict()
+    declared = {f.name: f.dataType for f in R.PLAYER_SCHEMA}
+    spark.createDataFrame([(name, inferred[name], kind.simpleString()) for name, kind in declared.items()],
+                          "field STRING, inferred STRING, declared STRING").write.mode("overwrite").parquet(
+        run.output("types"))
+    v = F.col("v")
+
+    def text(name: str):
+        kind = "bigint" if inferred[name] == "BIGINT" else "string"
+        return F.try_variant_get(JS.member(v, name), "$", kind).cast("string").alias(name)
+
+    lost = F.array(*[F.when(JS.wrong_type(v, name, declared[name]), F.lit(name)) for name in sorted(declared)])
+    players = stream_table(spark, folder, "player_lines").where(~is_blank("value")).select(JS.parse("value").alias("v"))
+    return run_append(run, players.select(
+        text("id"), text("name"), JS.typed_member(v, "guitars", declared["guitars"]).alias("guitars"), text("band"),
+        F.array_compact(lost).alias("differs")),
+        "id STRING, name STRING, guitars ARRAY<BIGINT>, band STRING, differs ARRAY<STRING>")
+
+
 def _cols(ddl: str) -> list[str]:
     return [part.strip().split(" ", 1)[0] for part in _split_top(ddl)]
 

@@ -14,12 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.functions import epoch_second, second_start
+from rill.functions import completed_years, epoch_second, second_start
 from rill.operators import records as R
 from rill.operators import transforms as X
 from rill.plans import _sql as Q
 from rill.plans._common import run_append, run_per_batch
-from rill.sources.tables import stream_table
+from rill.sources.tables import read_table, stream_table
 from rill.streaming import sinks
 from rill.streaming.jobs import Run, drain
 
@@ -44,17 +44,25 @@ FROM ({_MARKED_PEOPLE_SQL}) WHERE decoded
 PERSON_REJECTS_SQL = f"SELECT file_name, line_no, line FROM ({_MARKED_PEOPLE_SQL}) WHERE NOT decoded"
 
 # Whole years from birthDate to the as-of date, counted toward zero either way.
+_AGE_SQL = """CAST(CASE WHEN d >= b
+                 THEN year(d) - year(b) - CASE WHEN (month(d), day(d)) < (month(b), day(b)) THEN 1 ELSE 0 END
+                 ELSE -(year(b) - year(d) - CASE WHEN (month(b), day(b)) < (month(d), day(d)) THEN 1 ELSE 0 END)
+            END AS INTEGER)"""
+
 PEOPLE_AGES_SQL = f"""
 WITH p AS (SELECT firstName, lastName, birthDate AS b, DATE '{AGES_AS_OF.isoformat()}' AS d
            FROM ({DECODED_PEOPLE_SQL}))
-SELECT firstName || ' ' || lastName AS fullName,
-       CAST(CASE WHEN d >= b
-                 THEN year(d) - year(b) - CASE WHEN (month(d), day(d)) < (month(b), day(b)) THEN 1 ELSE 0 END
-                 ELSE -(year(b) - year(d) - CASE WHEN (month(b), day(b)) < (month(d), day(d)) THEN 1 ELSE 0 END)
-            END AS INTEGER) AS age
+SELECT firstName || ' ' || lastName AS fullName, {_AGE_SQL} AS age
 FROM p
 """
 
+SALARY_BY_AGE_GROUP_SQL = f"""
+WITH p AS (SELECT DISTINCT *, birthDate AS b, DATE '{AGES_AS_OF.isoformat()}' AS d FROM ({DECODED_PEOPLE_SQL}))
+SELECT gender, CAST(floor({_AGE_SQL} / 10.0) * 10 AS INTEGER) AS age_group, count(*) AS n_people,
+       avg(salary) AS avg_salary, median(salary) AS median_salary
+FROM p GROUP BY ALL
+"""
+
 SMALL_NAMES_SQL = f"""
 SELECT firstName AS name FROM ({DECODED_PEOPLE_SQL})
 UNION ALL
@@ -110,6 +118,19 @@ def people_ages(spark: SparkSession, folder: str, as_of: dt.date = AGES_AS_OF,
     return run_append(run, X.full_name_and_age(people_stream(spark, folder), as_of), "fullName STRING, age INT")
 
 
+def salary_by_age_group(spark: SparkSession, folder: str, as_of: dt.date = AGES_AS_OF) -> DataFrame:
+    """People, mean and median salary per gender and ten-year age group on ``as_of``.
+
+    A person whose line was sent again counts once. The median is exact;
+    each task first counts equal salaries, so a group takes as much memory
+    as it has different salaries.
+    """
+    people = R.decode_person_lines(read_table(spark, folder, "person_lines")).distinct()
+    group = (F.floor(completed_years("birthDate", as_of) / 10) * 10).cast("int")
+    return people.groupBy("gender", group.alias("age_group")).agg(
+        F.count("*").alias("n_people"), F.avg("salary").alias("avg_salary"), F.median("salary").alias("median_salary"))
+
+
 def people_small_names(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """First and middle name of each person, as two rows."""
     run = Run(spark, "people_small_names", run_id)

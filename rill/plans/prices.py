@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rill.operators import records as R
 from rill.plans import _sql as Q
 from rill.plans._common import run_append, run_complete
 from rill.sources.files import landed_after
-from rill.sources.tables import stream_table
+from rill.sources.tables import read_table, stream_table
 from rill.streaming import sinks
 from rill.streaming.jobs import Run, drain
 
@@ -49,6 +49,17 @@ FROM ({PRICE_ROWS_SQL}) WHERE value IS NOT NULL GROUP BY company
 
 PRICE_ROWS_DISTINCT_SQL = f"SELECT DISTINCT company, date, value FROM ({PRICE_ROWS_SQL})"
 
+PRICE_MONTHLY_CHANGES_SQL = f"""
+WITH closes AS (
+    SELECT company, CAST(date_trunc('month', date) AS DATE) AS month, value AS close
+    FROM ({_MARKED_PRICES_SQL}) WHERE strict
+    QUALIFY row_number() OVER (PARTITION BY company, date_trunc('month', date)
+                               ORDER BY date DESC, modified_at DESC, file_name DESC, line_no DESC) = 1)
+SELECT company, month, close,
+       close / nullif(lag(close) OVER (PARTITION BY company ORDER BY month), 0) - 1 AS change
+FROM closes
+"""
+
 
 def price_stream(spark: SparkSession, folder: str) -> DataFrame:
     return R.decode_price_lines(stream_table(spark, folder, "price_lines"))
@@ -101,3 +112,18 @@ def price_rows_distinct(spark: SparkSession, folder: str, run_id: str | None = N
     """
     run = Run(spark, "price_rows_distinct", run_id)
     return run_append(run, price_stream(spark, folder).dropDuplicates(R.PRICE_COLUMNS), PRICE_DDL)
+
+
+def price_monthly_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's closing price per month, and its relative change from the company's month before.
+
+    Of several lines for one date, the one that landed last counts. Lines
+    are reduced to one per company and month before the months are compared.
+    ``change`` is null in the first month and after a close of 0.
+    """
+    keep = ["modified_at", "file_name", "line_no"]
+    marked = R.mark_price_lines(read_table(spark, folder, "price_lines"), keep=keep).where("strict")
+    closes = marked.groupBy("company", F.trunc("date", "month").alias("month")).agg(
+        F.max_by("value", F.struct("date", *keep)).alias("close"))
+    before = F.lag("close").over(Window.partitionBy("company").orderBy("month"))
+    return closes.withColumn("change", F.col("close") / F.nullif(before, F.lit(0.0)) - 1)

@@ -127,3 +127,13 @@ def test_interval_and_continuous_triggers_keep_running(spark, tmp_path):
             assert query.isActive and spark.table(name).count() >= 20
         finally:
             query.stop()
+
+
+def test_players_decoded_with_inferred_types_lose_no_value(spark, tmp_path):
+    values = ['{"id": 1, "name": "a", "guitars": [2, 1], "band": 7}', '{"id": 2, "name": "b", "band": "x"}',
+              '{"id": 3, "Name": "c", "guitars": null, "band": null}', '{"id": 4, "na', "[]", " "]
+    land(spark, tmp_path, "player_lines", [(NOW, v) for v in values], "received_at timestamp, value string")
+    rows = bands.player_lines_inferred(spark, str(tmp_path)).collect()
+    nothing = (None, None, None, None, [])
+    assert sorted(map(tuple, rows), key=str) == sorted([
+        ("1", "a", [2, 1], "7", []), ("2", "b", None, "x", ["band"]), ("3", None, None, None, []), nothing, nothing], key=str)
