@@ -49,8 +49,11 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", t
     * For each sample the texts are sorted by it and the next three, so that
       texts that agree in several stand side by side. Close neighbours are
       aligned; then wider ones that are not yet in one group, so a text that
-      has found its group is not compared with all of it. The number of pairs
-      grows with the number of texts, however large a group is.
+      has found its group is not compared with all of it.
+    * Texts that then still have a sample in common with another group may
+      have a partner too far away in the lists. They are searched by their
+      rarest shingles, of which two texts of ``similarity`` share one, so no
+      such partner is missed, however many texts share a sample.
 
     A text without words is alone in its group unless its id repeats. Rows
     with a null id get a null ``class_id`` and are kept. Rows that share an
@@ -67,11 +70,11 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", t
                  .alias("values")) for i in range(SAMPLES)))).alias("entry")).select("id", "size", "entry.*"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = tried = None
-    for reach in REACHES:
+    for reach in (*REACHES, None):
         groups = lists.withColumn("group", F.col("id")) if links is None else (
             lists.join(connected_components(links), F.col("id") == F.col("node"), "left")
             .select("id", "size", "list", "values", F.coalesce("component", "id").alias("group")))
-        new = _neighbours(groups, reach, similarity)
+        new = _neighbours(groups, reach, similarity) if reach else _apart(source, groups, similarity)
         if tried is not None:
             new = new.join(tried, ["a", "b"], "left_anti")
         new = held(new.repartition(tasks, "a"))  # few bytes, but much work each
@@ -100,8 +103,8 @@ def _neighbours(lists: DataFrame, reach: int, similarity: float) -> DataFrame:
 def _pairs(batches: Iterator[pa.RecordBatch], reach: int, similarity: float) -> Iterator[pa.RecordBatch]:
     """Compare each row with the ``reach`` rows before it; the last rows of a batch are carried to the next.
 
-    Rows on the two sides of a range boundary are not compared; the eleven
-    other lists, cut elsewhere, hold the same texts.
+    Rows on the two sides of a range boundary are not compared; like those
+    further apart, they are left to ``_apart``.
     """
     tail = None
     for batch in batches:
@@ -124,6 +127,56 @@ def _pairs(batches: Iterator[pa.RecordBatch], reach: int, similarity: float) ->
         tail = [x[-reach:] for x in rows]
 
 
+def _apart(source: DataFrame, lists: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of different groups that may reach ``similarity``, among all texts with a sample that two groups share.
+
+    With the shingles of all texts in one order, rarest first, two similar
+    texts share one among the first of each: were it later, too few would be
+    left to match. Shingles of a single group come before all others and
+    need no search. Of the texts with a shingle, those of its largest group
+    are only paired with the rest.
+    """
+    value = F.col("values")[0]
+    mixed = held(lists.groupBy("list", value.alias("value")).agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                 .where("low != high").select("list", "value"))
+    texts = held(lists.withColumn("value", value).join(sized(mixed), ["list", "value"], "left_semi")
+                 .select("id", "group").distinct())
+    kind = lists.schema["id"].dataType.simpleString()
+    items = held(source.where("text is not null").join(sized(texts), "id").select("id", "group", "text").mapInArrow(
+        _items, f"id {kind}, group {kind}, print long, size int, items array<long>"))
+    each = items.select("id", "group", "print", "size", F.explode("items").alias("item"))
+    common = held(each.groupBy("item").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+                  .where("low != high").select("item", "n"))
+    ranked = (each.join(sized(common), "item").groupBy("id", "group", "print", "size")
+              .agg(F.array_sort(F.collect_set(F.struct("n", "item"))).alias("ranked"))
+              .withColumn("before", F.col("size") - F.size("ranked"))
+              .withColumn("first", F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1 - F.col("before")).where("first > 0"))
+    first = held(ranked.select("id", "group", "size", "before", F.posexplode(F.slice("ranked", 1, F.col("first").cast("int"))))
+                 .select("id", "group", "size", (F.col("size") - F.col("before") - F.col("pos")).alias("left"), "col.item"))
+    largest = (first.groupBy("item", "group").count().groupBy("item")
+               .agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").select("item", "largest"))
+    first = held(first.join(largest, "item"))
+    a, b = first.where("group != largest").alias("a"), first.alias("b")
+    both = F.col("a.size") + F.col("b.size")
+    pairs = a.join(b, (F.col("a.item") == F.col("b.item")) & (F.col("a.group") != F.col("b.group"))
+                   & ((F.col("b.group") == F.col("b.largest")) | (F.col("a.id") < F.col("b.id")))
+                   & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-6)
+                   & (F.least("a.left", "b.left") >= F.ceil(both * similarity / (1 + similarity) - 1e-6)))
+    return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+
+
+def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text, and a digest of them."""
+    hashes = WordHashes()
+    for batch in batches:
+        found = [shingles(text.as_py(), hashes).view(np.int64) for text in batch["text"]]
+        prints = [xxhash.xxh3_64_intdigest(x.tobytes()) - 2**63 for x in found]
+        yield pa.RecordBatch.from_arrays(
+            [batch["id"], batch["group"], pa.array(prints, pa.int64()), pa.array(map(len, found), pa.int32()),
+             pa.array(found, pa.list_(pa.int64()))], ["id", "group", "print", "size", "items"])
+
+
 def _aligned(source: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose texts reach ``similarity``."""
     needed = held(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())

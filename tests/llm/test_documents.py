@@ -85,6 +85,13 @@ def test_near_copies_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id is None or r.class_id == r.doc_id) for r in got)
 
 
+def test_near_copies_are_found_among_many_texts_with_the_same_passage(spark):
+    passage = prose(1, 400)
+    texts = [(i, f"{passage} {prose(1000 + i % 100, 6)} {prose(2000 + i, 50)}") for i in range(200)]
+    got = near_copies.near_copies(table(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i % 100 for i in range(200)}
+
+
 def plain_similarity(a, b):
     """Longest common subsequence over the places of both, by the textbook table."""
     if a == b:
