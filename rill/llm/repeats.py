@@ -1,20 +1,22 @@
-"""Lines that repeat across documents, kept once."""
+"""Lines and passages of short lines that repeat across documents, kept once."""
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rill.llm.held import BROADCAST_LISTS, held, sized
 from rill.sources.tables import read_table
 
-#: Lines of fewer words are left alone wherever they repeat.
+#: Lines of fewer words are left alone wherever they repeat, unless they repeat together with others beside them.
 LEAST_WORDS = 25
 
 _LINE = re.compile(r"[^\n]+")
@@ -23,16 +25,23 @@ _WORD = re.compile(r"\w+")
 
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, key: str = "doc_id",
                    text: str = "text", rank: str | None = None) -> DataFrame:
-    """Keep the first occurrence of each line and cut the others out of their texts.
+    """Keep the first occurrence of each line or passage of short lines and cut the others out of their texts.
 
     Returns one row per row of ``docs``: ``key``, ``text`` without the cut
     lines, and ``removed``, their places in the original text, in order:
     ``start`` and ``length`` in characters (with the line break after it),
-    ``digest`` of the line, and ``kept_in``, the id of the document that
-    keeps it.
-
-    Lines are equal if their words are, ignoring case and punctuation; those
-    under ``least_words`` words count as different. The first occurrence is
+    ``digest`` of the line or passage, and ``kept_in``, the id of the
+    document where it occurs first.
+
+    Lines are equal if their words are, ignoring case and punctuation. Those
+    under ``least_words`` words are compared together with the short lines
+    beside them: a passage is a run of short lines with just enough words,
+    and there is one from each line on and one up to each line. So short
+    lines are cut where ``least_words`` words or more repeat in a row, and
+    stay elsewhere. Of passages that overlap, ``removed`` has the later one
+    from where the other ends; an occurrence that overlaps the first one
+    loses only what follows it. Part of a first occurrence may be cut as a
+    repeat of a still earlier passage. The first occurrence is
     that in the document of the lowest ``rank`` (by default the id), then of
     the lowest id, then the first in the text. Null ranks and ids come last.
     Documents that share an id and a text lose the same lines; a null text
@@ -46,12 +55,19 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, key: str = "
         lambda batches: _lines(batches, least_words),
         f"id {kind}, print long, rank {order}, start int, length int, digest binary"))
     place = F.struct(F.col("rank").isNull().alias("no_rank"), "rank", F.col("id").isNull().alias("no_id"), "id",
-                     "start", "print")
+                     "start", "print", "length")
     firsts = held(lines.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                   .where("n > 1").select("digest", "first"))
+    same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("print") == F.col("first.print"))
+    before = Window.partitionBy("id", "print").orderBy("start", F.desc("end"), "digest").rowsBetween(
+        Window.unboundedPreceding, -1)
     cut = (lines.join(sized(firsts), "digest").where(place != F.col("first"))
+           .select("id", "print", "digest", F.col("first.id").alias("kept_in"), (F.col("start") + F.col("length")).alias("end"),
+                   F.when(same, F.greatest("start", F.col("first.start") + F.col("first.length")))
+                   .otherwise(F.col("start")).alias("start"))
+           .where("start < end").withColumn("start", F.greatest("start", F.max("end").over(before))).where("start < end")
            .groupBy("id", "print").agg(F.array_sort(F.collect_set(F.struct(
-               "start", "length", F.lower(F.hex("digest")).alias("digest"), F.col("first.id").alias("kept_in"))))
+               "start", (F.col("end") - F.col("start")).alias("length"), F.lower(F.hex("digest")).alias("digest"), "kept_in")))
                .alias("removed")))
     cut = held(cut).select(F.col("id").alias("_id"), F.col("print").alias("_print"), "removed")
     none = F.array().cast(cut.schema["removed"].dataType)
@@ -74,24 +90,45 @@ def without_spans(text: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _lines(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
-    """Place and digest of each line of at least ``least_words`` words."""
+    """Place and digest of each line of at least ``least_words`` words and each passage of shorter ones."""
     for batch in batches:
         row, start, length, digest = [], [], [], []
         for i, value in enumerate(batch["text"]):
             text = value.as_py()
-            for line in _LINE.finditer(text):
-                words = _WORD.findall(line[0].lower())
-                if len(words) >= least_words:
-                    row.append(i)
-                    start.append(line.start())
-                    length.append(min(line.end() + 1, len(text)) - line.start())
-                    digest.append(xxhash.xxh128_digest(" ".join(words)))
+            for first, end, words in _passages(text, least_words):
+                row.append(i)
+                start.append(first)
+                length.append(min(end + 1, len(text)) - first)
+                digest.append(xxhash.xxh128_digest(" ".join(words)))
         same = batch.select(["id", "print", "rank"]).take(pa.array(row, pa.int64()))
         yield pa.RecordBatch.from_arrays(
             [*same.columns, pa.array(start, pa.int32()), pa.array(length, pa.int32()), pa.array(digest, pa.binary())],
             ["id", "print", "rank", "start", "length", "digest"])
 
 
+def _passages(text: str, least_words: int) -> Iterator[tuple[int, int, list[str]]]:
+    """Start, end and words of each long line, and of each passage of the short lines between them."""
+    short = []
+    for line in _LINE.finditer(text):
+        words = _WORD.findall(line[0].lower())
+        if len(words) >= least_words:
+            yield from _together(short, least_words)
+            short = []
+            yield line.start(), line.end(), words
+        elif words:
+            short.append((line.start(), line.end(), words))
+    yield from _together(short, least_words)
+
+
+def _together(lines: list[tuple[int, int, list[str]]], least_words: int) -> Iterator[tuple[int, int, list[str]]]:
+    """The shortest runs of ``lines`` with ``least_words`` words from each line on and up to each line."""
+    until = [0, *accumulate(len(words) for _, _, words in lines)]
+    runs = {(i, bisect_left(until, n + least_words)) for i, n in enumerate(until[:-1]) if n + least_words <= until[-1]}
+    runs |= {(bisect_right(until, n - least_words) - 1, i) for i, n in enumerate(until) if i and n >= least_words}
+    for a, b in sorted(runs):
+        yield lines[a][0], lines[b - 1][1], [word for _, _, words in lines[a:b] for word in words]
+
+
 def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with every repeated line kept only in the first document that has it."""
+    """All documents with every repeated line or passage kept only in the first document that has it."""
     return repeated_lines(read_table(spark, folder, "documents"))

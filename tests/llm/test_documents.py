@@ -175,6 +175,18 @@ def test_repeated_lines_stay_once_and_give_texts_back(spark):
     assert repeats.repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_repeated_passages_of_short_lines_stay_once(spark):
+    poem, verse = prose(80, 70, 7), prose(81, 12, 6)
+    texts = [(1, f"own one\n{poem}\nown end"), (2, f"{prose(2, 30, 30)}\nown two\n\n{poem.upper()}\nlast"), (3, poem), (4, verse),
+             (5, f"{verse}\nown five"), (6, "\n".join(["again and again it says this line"] * 12))]
+    got = {r.doc_id: r for r in repeats.repeated_lines(table(spark, texts)).collect()}
+    original = dict(texts)
+    assert [got[i].text for i in (1, 4, 5)] == [original[i] for i in (1, 4, 5)]
+    assert got[2].text == f"{prose(2, 30, 30)}\nown two\n\nlast" and got[3].text == ""
+    assert {x.kept_in for i in (2, 3) for x in got[i].removed} == {1}
+    assert got[6].text == "again and again it says this line\n" * 4
+
+
 def test_boilerplate_is_what_enough_sites_share(spark):
     rows = []
     for i in range(200):
