@@ -205,6 +205,15 @@ def test_boilerplate_is_what_enough_sites_share(spark):
     assert boilerplate.without_boilerplate(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_boilerplate_is_cut_from_pages_with_little_else_but_copies_stay(spark):
+    notice, article = prose(90, 30, 30), prose(91, 100)
+    rows = [(i, f"{notice}\n{prose(i, 60)}", None, f"s{i}", None) for i in range(12)]
+    rows += [(100 + i, f"{notice}\nown {i}", None, f"s{i}", None) for i in range(12)]
+    rows += [(200 + i, f"{notice}\n{article}\ncopy {i // 2}", None, f"s{i}", None) for i in range(24)]
+    texts = {r.doc_id: r.text for r in boilerplate.without_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert texts == {i: text.removeprefix(notice + "\n") for i, text, *_ in rows}
+
+
 SOUNDS = {"aa": "ka to mi ra su no".split(), "bb": "gren schö falt wick brum".split(), "cc": "elle oix étu ament que".split()}
 
 
