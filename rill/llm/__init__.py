@@ -13,6 +13,8 @@ job ``(spark, folder) -> DataFrame`` over the tables of ``folder``:
 * ``chat``           chat transcripts from event logs
 * ``warc``           Zstandard-compressed WARC archives
 * ``boilerplate``    lines that many sites share
+* ``runs``           passages that repeat one after the other
+* ``manifest``       Merkle trees that prove every row unchanged
 
 ``held`` and ``components`` are helpers of these modules.
 """
