@@ -14,6 +14,7 @@ job ``(spark, folder) -> DataFrame`` over the tables of ``folder``:
 * ``warc``           Zstandard-compressed WARC archives
 * ``boilerplate``    lines that many sites share
 * ``runs``           passages that repeat one after the other
+* ``quality``        text quality by learned rules
 * ``manifest``       Merkle trees that prove every row unchanged
 
 ``held`` and ``components`` are helpers of these modules.
