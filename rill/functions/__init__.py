@@ -7,6 +7,7 @@ from rill.functions.dates import (
     month_day_year,
     second_start,
     utc_date,
+    utc_instant,
 )
 from rill.functions.text import (
     char_length,
@@ -37,5 +38,6 @@ __all__ = [
     "strict_int",
     "upper_full",
     "utc_date",
+    "utc_instant",
     "utf8_text",
 ]

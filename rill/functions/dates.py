@@ -76,3 +76,10 @@ def epoch_second(ts: Column | str) -> Column:
 def second_start(ts: Column | str) -> Column:
     """The instant truncated to its whole second."""
     return F.timestamp_seconds(epoch_second(ts))
+
+
+def utc_instant(ts: Column | str) -> Column:
+    """The instant that a timestamp without a time zone names in UTC; one with a time zone stays as it is."""
+    c = as_col(ts)
+    wall = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), c)
+    return F.when(F.typeof(c) == "timestamp_ntz", F.timestamp_micros(wall)).otherwise(c.cast("timestamp"))

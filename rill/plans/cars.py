@@ -20,6 +20,7 @@ from rill.plans import _sql as Q
 from rill.plans._common import run_append, run_complete
 from rill.sources.tables import read_table, stream_table
 from rill.streaming import jdbc, rows, sinks
+from rill.streaming.closing import EndOfInput, drain_and_close
 from rill.streaming.jobs import Run, drain
 from rill.streaming.keyed import KeyedTable
 from rill.streaming.topics import topic_sink
@@ -57,6 +58,13 @@ CARS_BY_ORIGIN_SQL = f"SELECT Origin, count(*) AS count FROM ({DECODED_CARS_SQL}
 
 CARS_TABLE_SQL = DECODED_CARS_SQL
 
+CARS_PER_ORIGIN_WINDOW_SQL = f"""
+SELECT CAST(time_bucket(INTERVAL 1 DAY, modified_at AT TIME ZONE 'UTC', TIMESTAMP '1970-01-01') AT TIME ZONE 'UTC' AS TIMESTAMPTZ) AS window_start,
+       window_start + INTERVAL 1 DAY AS window_end, Origin, count(*) AS count
+FROM (SELECT modified_at, {Q.json_field("line", "Origin", "string")} AS Origin FROM car_lines WHERE {Q.not_blank("line")})
+GROUP BY window_start, Origin
+"""
+
 HORSEPOWER_STORE_SQL = f"""
 WITH fed AS (
   SELECT {Q.json_field("line", "Name", "string")} AS Name,
@@ -87,7 +95,9 @@ def car_records_decode(spark: SparkSession, folder: str, run_id: str | None = No
 def car_line_rejects(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Car lines set aside with ``not_json``, ``no_name`` or ``bad_type``."""
     run = Run(spark, "car_line_rejects", run_id)
-    lines = stream_table(spark, folder, "car_lines").select("file_name", "line_no", "line", parse("line").alias("json"))
+    # As the one element of an array, the parsed line is computed once; a plain column would be copied into the filter.
+    lines = stream_table(spark, folder, "car_lines").select("file_name", "line_no", "line",
+                                                            F.explode(F.array(parse("line"))).alias("json"))
     rejects = lines.withColumn("reason", R.car_reject_reason("json")).where("reason IS NOT NULL").drop("json")
     return run_append(run, rejects, "file_name STRING, line_no INT, line STRING, reason STRING")
 
@@ -120,6 +130,23 @@ def cars_by_origin(spark: SparkSession, folder: str, run_id: str | None = None)
     return run_complete(run, agg, "Origin STRING, count BIGINT")
 
 
+def cars_per_origin_window(spark: SparkSession, folder: str, length: str = "1 day", delay: str = "7 days",
+                           run_id: str | None = None) -> DataFrame:
+    """Cars per origin and window of their file's landing, each window once, after it closed.
+
+    A window closes, and its state goes, when a file landed ``delay`` after
+    its end, or at the end of the input. Windows are counted from 1970 in
+    UTC.
+    """
+    run = Run(spark, "cars_per_origin_window", run_id)
+    end = EndOfInput(run, car_stream(spark, folder, keep=["modified_at"]).select("modified_at", "Origin"), "modified_at")
+    counts = (end.rows().withWatermark("modified_at", delay)
+              .groupBy(F.window("modified_at", length).alias("window"), "Origin").agg(F.count(F.lit(1)).alias("count"))
+              .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "Origin", "count"))
+    drain_and_close(sinks.append_sink(counts, run.output()), run.checkpoint(), end)
+    return sinks.read_table(spark, run.output(), "window_start TIMESTAMP, window_end TIMESTAMP, Origin STRING, count BIGINT")
+
+
 def _derby_url(run: Run) -> str:
     base = run.path("db")
     base = base[len("file:"):] if base.startswith("file:") else base

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from rill.operators import records as R
 from rill.plans import _sql as Q
-from rill.plans._common import run_append, run_complete
+from rill.plans._common import empty, run_append, run_complete
 from rill.sources.files import landed_after
 from rill.sources.tables import read_table, stream_table
 from rill.streaming import sinks
-from rill.streaming.jobs import Run, drain
+from rill.streaming.jobs import Run, Service, drain, run_every
+from rill.streaming.keyed import KeyedTable
 
 PRICE_DDL = "company STRING, date DATE, value DOUBLE"
 REJECT_DDL = "file_name STRING, line_no INT, line STRING"
@@ -49,6 +50,11 @@ FROM ({PRICE_ROWS_SQL}) WHERE value IS NOT NULL GROUP BY company
 
 PRICE_ROWS_DISTINCT_SQL = f"SELECT DISTINCT company, date, value FROM ({PRICE_ROWS_SQL})"
 
+LATEST_PRICES_SQL = f"""
+SELECT company, date, value FROM ({_MARKED_PRICES_SQL}) WHERE strict
+QUALIFY row_number() OVER (PARTITION BY company ORDER BY date DESC, modified_at DESC, file_name DESC, line_no DESC) = 1
+"""
+
 PRICE_MONTHLY_CHANGES_SQL = f"""
 WITH closes AS (
     SELECT company, CAST(date_trunc('month', date) AS DATE) AS month, value AS close
@@ -114,6 +120,35 @@ def price_rows_distinct(spark: SparkSession, folder: str, run_id: str | None = N
     return run_append(run, price_stream(spark, folder).dropDuplicates(R.PRICE_COLUMNS), PRICE_DDL)
 
 
+def keep_latest_prices(spark: SparkSession, folder: str, interval: str = "1 second", run_id: str | None = None,
+                       max_files: int = 1000) -> Service:
+    """Start a service that keeps each company's latest price in a table.
+
+    Every ``interval`` it takes the files that have landed, at most
+    ``max_files`` of them, and merges one row per company into the table. A
+    late file with older dates replaces no price.
+    """
+    run = Run(spark, "latest_price_per_company", run_id)
+    store = KeyedTable(spark, run.output("prices"), ["company"], order="_order")
+    landed = ["modified_at", "file_name", "line_no"]
+    lines = stream_table(spark, folder, "price_lines", max_files_per_trigger=max_files)
+    prices = R.mark_price_lines(lines, keep=landed).where("strict").select(
+        *R.PRICE_COLUMNS, F.struct("date", *landed).alias("_order"))
+    query = run_every(sinks.batch_sink(prices, lambda batch, _: store.merge(batch)), run.checkpoint(), interval)
+    return Service(run, query, lambda: store.read().select(*R.PRICE_COLUMNS) if store.exists() else empty(spark, PRICE_DDL))
+
+
+def latest_price_per_company(spark: SparkSession, folder: str, interval: str = "1 second",
+                             run_id: str | None = None) -> DataFrame:
+    """Each company's latest price once the service has taken every file that has landed."""
+    service = keep_latest_prices(spark, folder, interval, run_id)
+    try:
+        service.catch_up()
+    finally:
+        service.stop()
+    return service.table()
+
+
 def price_monthly_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's closing price per month, and its relative change from the company's month before.
 

@@ -8,12 +8,16 @@ every executor and a restarted driver see the same files.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rill.sources.tables import hadoop_path
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
@@ -103,3 +107,53 @@ def run_continuous(writer: DataStreamWriter, checkpoint: str, interval: str = "2
     caller stops the query.
     """
     return writer.option("checkpointLocation", checkpoint).trigger(continuous=interval).start()
+
+
+@dataclass
+class Service:
+    """A job that keeps running, and the table that it keeps up to date.
+
+    ``query`` processes what has arrived at every interval. Whatever stops
+    it, the next service with the same run goes on after the last finished
+    batch; files that were not read yet are read then.
+    """
+
+    run: Run
+    query: StreamingQuery
+    table: Callable[[], DataFrame]
+    _asked_before: set[str] = field(init=False)
+
+    def __post_init__(self) -> None:
+        self._asked_before = _stop_requests(self.run)
+
+    def catch_up(self) -> None:
+        """Wait until everything that has landed so far is in the table."""
+        self.query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop after the batch that is being processed, if any."""
+        batch = self._last_batch()
+        while self.query.isActive and self.query.status["isTriggerActive"] and self._last_batch() == batch:
+            time.sleep(0.05)
+        self.query.stop()
+
+    def serve(self, poll: float = 1.0) -> None:
+        """Keep running until someone asks for a stop with :func:`ask_to_stop`; raises the query's error if it fails."""
+        while not self.query.awaitTermination(poll):
+            if _stop_requests(self.run) - self._asked_before:
+                self.stop()
+
+    def _last_batch(self) -> int | None:
+        progress = self.query.lastProgress
+        return progress["batchId"] if progress else None
+
+
+def ask_to_stop(run: Run) -> None:
+    """Ask the service of ``run`` to stop, from any machine that reaches the run's folder."""
+    files, request = hadoop_path(run.spark, run.path("stop-requests", uuid.uuid4().hex))
+    files.create(request).close()
+
+
+def _stop_requests(run: Run) -> set[str]:
+    files, folder = hadoop_path(run.spark, run.path("stop-requests"))
+    return {s.getPath().getName() for s in files.listStatus(folder)} if files.exists(folder) else set()
