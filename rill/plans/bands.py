@@ -21,11 +21,16 @@ from rill.operators import records as R
 from rill.plans import _sql as Q
 from rill.plans._common import run_append, run_complete
 from rill.sources.tables import read_table, stream_table
+from rill.streaming import sinks
+from rill.streaming.closing import END, EndOfInput, drain_and_close
 from rill.streaming.jobs import Run
 
 PAIR_DDL = ("player_id BIGINT, player_name STRING, player_guitars ARRAY<BIGINT>, player_band BIGINT, "
             "band_id BIGINT, band_name STRING, band_hometown STRING, band_year BIGINT")
 PLAYER_DDL = "player_id BIGINT, player_name STRING, player_guitars ARRAY<BIGINT>, player_band BIGINT"
+TIMED_PAIR_DDL = ("band_received_at TIMESTAMP, band_id BIGINT, band_name STRING, band_hometown STRING, band_year BIGINT, "
+                  "player_received_at TIMESTAMP, player_id BIGINT, player_name STRING, player_guitars ARRAY<BIGINT>, "
+                  "player_band BIGINT")
 
 # DuckDB statements of what the jobs return, over the input tables as views.
 _BANDS_SQL = f"SELECT {Q.json_columns('value', Q.BAND_FIELDS, 'band_')} FROM band_lines WHERE {Q.not_blank('value')}"
@@ -39,6 +44,15 @@ _BANDS_FIRST = ("band_id, band_name, band_hometown, band_year, "
 
 PAIRS_SQL = f"SELECT {_PAIR_COLS} FROM ({_PLAYERS_SQL}) p JOIN ({_BANDS_SQL}) b ON p.player_band = b.band_id"
 
+PAIRS_WITHIN_SQL = f"""
+SELECT b.received_at AS band_received_at, {_BANDS_FIRST.split(", player_id")[0]},
+       p.received_at AS player_received_at, {_PLAYER_COLS}
+FROM (SELECT received_at, {Q.json_columns('value', Q.PLAYER_FIELDS, 'player_')} FROM player_lines WHERE {Q.not_blank('value')}) p
+JOIN (SELECT received_at, {Q.json_columns('value', Q.BAND_FIELDS, 'band_')} FROM band_lines WHERE {Q.not_blank('value')}) b
+  ON p.player_band = b.band_id
+ AND p.received_at BETWEEN b.received_at - INTERVAL 1 DAY AND b.received_at + INTERVAL 1 DAY
+"""
+
 PLAYERS_LEFT_SQL = f"SELECT {_PAIR_COLS} FROM ({_PLAYERS_SQL}) p LEFT JOIN ({_BANDS_SQL}) b ON p.player_band = b.band_id"
 
 BANDS_RIGHT_SQL = f"SELECT {_BANDS_FIRST} FROM ({PLAYERS_LEFT_SQL})"
@@ -100,12 +114,30 @@ def band_player_stream_join(spark: SparkSession, folder: str, run_id: str | None
     """Two streams joined; a pair is emitted once both rows have arrived.
 
     Without watermarks both sides stay in the state store for ever, so any
-    later partner still matches; the state grows with both streams.
+    later partner still matches; the state grows with both streams. Players
+    without a band never match and are not kept; those of a popular band are
+    spread over several tasks.
     """
     run = Run(spark, "band_player_stream_join", run_id)
-    players = decode_players(stream_table(spark, folder, "player_lines"))
-    bands = decode_bands(stream_table(spark, folder, "band_lines"))
-    return run_append(run, _pairs(players, bands, "inner").select(*_cols(PAIR_DDL)), PAIR_DDL)
+    players = decode_players(stream_table(spark, folder, "player_lines")).where("player_band IS NOT NULL")
+    players, bands = J.spread(players, decode_bands(stream_table(spark, folder, "band_lines")).where("band_id IS NOT NULL"))
+    pairs = players.join(bands, (players["player_band"] == bands["band_id"]) & (players["left_part"] == bands["right_part"]))
+    return run_append(run, pairs.select(*_cols(PAIR_DDL)), PAIR_DDL)
+
+
+def band_player_inner_stream_join_bounded(spark: SparkSession, folder: str, *, within: str = "1 day", delay: str = "7 days",
+                                          run_id: str | None = None) -> DataFrame:
+    """Pairs of bands and players that arrived at most ``within`` apart, whichever came first.
+
+    A row leaves the state once its stream is ``within`` and ``delay``
+    beyond it, so the state doesn't grow with the streams.
+    """
+    run = Run(spark, "band_player_inner_stream_join_bounded", run_id)
+    players = decode_players(stream_table(spark, folder, "player_lines"), keep=["received_at"]).where("player_band IS NOT NULL")
+    bands = decode_bands(stream_table(spark, folder, "band_lines"), keep=["received_at"]).where("band_id IS NOT NULL")
+    joined = J.join_within(players, bands, "player_band", "band_id", left_time="player_received_at", right_time="band_received_at",
+                           within=within, left_delay=delay, right_delay=delay, how="inner")
+    return run_append(run, joined.select(*_cols(TIMED_PAIR_DDL)), TIMED_PAIR_DDL)
 
 
 def player_band_left_outer(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
@@ -154,25 +186,21 @@ def band_player_outer_stream_join(spark: SparkSession, folder: str, *, within: s
     after the player. Both streams are watermarked ``delay`` behind their
     latest arrival, so a row leaves the state once no partner can still
     come; an unmatched player is emitted with null band columns at that
-    point. Players still inside the bound when the input ends stay pending in
-    the stream, as a band may yet come; the result has them unmatched.
+    point, and the last ones when the input ends. Players without a band go
+    around the join; those of a popular one are spread over several tasks.
     """
     run = Run(spark, "band_player_outer_stream_join", run_id)
     players = decode_players(stream_table(spark, folder, "player_lines"), keep=["received_at"])
-    bands = decode_bands(stream_table(spark, folder, "band_lines"), keep=["received_at"])
-    joined = J.join_within(players, bands, "player_band", "band_id",
-                           left_time="player_received_at", right_time="band_received_at",
-                           before=within, after=within, left_delay=delay, right_delay=delay, how="left")
+    bands = decode_bands(stream_table(spark, folder, "band_lines"), keep=["received_at"]).where("band_id IS NOT NULL")
+    ends = EndOfInput(run, players.where("player_band IS NOT NULL"), "player_received_at", "player_band", "players-end"), \
+        EndOfInput(run, bands, "band_received_at", "band_id", "bands-end")
+    joined = J.join_within(ends[0].rows(), ends[1].rows(), "player_band", "band_id", left_time="player_received_at",
+                           right_time="band_received_at", within=within, left_delay=delay, right_delay=delay, how="left")
     ddl = PAIR_DDL + ", player_received_at TIMESTAMP, band_received_at TIMESTAMP"
-    emitted = run_append(run, joined.select(*_cols(ddl)), ddl)
-    players = decode_players(read_table(spark, folder, "player_lines"), keep=["received_at"])
-    times = decode_bands(read_table(spark, folder, "band_lines"), keep=["received_at"])
-    bound = F.expr(f"INTERVAL {within}")
-    partner = ((players["player_band"] == times["band_id"])
-               & F.col("band_received_at").between(F.col("player_received_at") - bound, F.col("player_received_at") + bound))
-    alone = players.join(times, partner, "left_anti")
-    pending = alone.exceptAll(emitted.where("band_received_at IS NULL").select(*alone.columns))
-    return emitted.unionByName(pending, allowMissingColumns=True)
+    pairs = joined.where(f"player_received_at < {END}").select(*_cols(ddl))  # the two end marks match each other
+    drain_and_close(sinks.append_sink(pairs, run.output()), run.checkpoint(), *ends)
+    alone = run_append(run, players.where("player_band IS NULL"), PLAYER_DDL + ", player_received_at TIMESTAMP", name="alone")
+    return sinks.read_table(spark, run.output(), ddl).unionByName(alone, allowMissingColumns=True)
 
 
 def players_per_band_running(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:

@@ -147,7 +147,10 @@ def cars_per_origin_window(spark: SparkSession, folder: str, length: str = "1 da
     return sinks.read_table(spark, run.output(), "window_start TIMESTAMP, window_end TIMESTAMP, Origin STRING, count BIGINT")
 
 
-def _derby_url(run: Run) -> str:
+def local_database(run: Run) -> str:
+    """The URL of an embedded database in the run's folder, which only a session on a local master can use."""
+    if not run.spark.sparkContext.master.startswith("local"):
+        raise ValueError("pass the URL of a database that every executor reaches")
     base = run.path("db")
     base = base[len("file:"):] if base.startswith("file:") else base
     return f"jdbc:derby:{base};create=true"
@@ -162,9 +165,9 @@ def cars_to_jdbc(spark: SparkSession, folder: str, *, url: str | None = None,
     database every executor can reach.
     """
     run = Run(spark, "cars_to_jdbc", run_id)
-    url = url or _derby_url(run)
+    url = url or local_database(run)
     drain(jdbc.append_sink(car_stream(spark, folder), url, table), run.checkpoint())
-    return jdbc.read(spark, url, table).select(
+    return jdbc.read(spark, url, table, split_by="Weight_in_lbs").select(
         *[F.col(f.name).cast(f.dataType) for f in R.CAR_SCHEMA.fields])
 
 
@@ -173,9 +176,9 @@ def cars_to_jdbc_idempotent(spark: SparkSession, folder: str, *, url: str | None
                             run_id: str | None = None) -> DataFrame:
     """Append cars tagged with ``query_id`` and ``batch_id``; a retried batch replaces its rows."""
     run = Run(spark, "cars_to_jdbc_idempotent", run_id)
-    url = url or _derby_url(run)
+    url = url or local_database(run)
     drain(jdbc.replace_batch_sink(car_stream(spark, folder), url, table, query_id), run.checkpoint())
-    return jdbc.read(spark, url, table).select(
+    return jdbc.read(spark, url, table, split_by="Weight_in_lbs").select(
         *[F.col(f.name).cast(f.dataType) for f in R.CAR_SCHEMA.fields],
         F.col("query_id").cast("string"), F.col("batch_id").cast("long"))
 

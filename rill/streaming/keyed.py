@@ -25,18 +25,20 @@ from pyspark.sql import functions as F
 
 from rill.sources.tables import hadoop_path, is_complete
 
-BUCKET, VERSION = "_bucket", "_version"
+BUCKET, VERSION, BUCKETS = "_bucket", "_version", "_buckets"
+#: Rows of a bucket when the table is divided; one that has grown to four times as many is divided anew.
+BUCKET_ROWS = 250_000
 
 
 class KeyedTable:
-    """The table at ``path``; ``buckets`` bounds the tasks that write a merge, and stays as first chosen."""
+    """The table at ``path``. Each bucket is written by one task; there are as many as the rows call for."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], *,
-                 buckets: int = 64, order: str | None = None) -> None:
+                 bucket_rows: int = BUCKET_ROWS, order: str | None = None) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.buckets = buckets
+        self.bucket_rows = bucket_rows
         self.order = order
         self._written: set[int] = set()
 
@@ -48,7 +50,8 @@ class KeyedTable:
         """Write the initial content; one row per key is expected."""
         if self.order and self.order not in initial.columns:
             initial = initial.withColumn(self.order, F.lit(None))
-        self._write(self._bucketed(initial), {})
+        buckets = self._buckets_for(initial.count())
+        self._write(self._bucketed(initial, buckets), {}, buckets)
 
     def read(self, *, keep_order: bool = False) -> DataFrame:
         files = self._files()[1]
@@ -59,34 +62,49 @@ class KeyedTable:
 
     def merge(self, updates: DataFrame) -> None:
         """Merge ``updates`` (same columns as the table) into the table."""
-        new = self._resolve(self._bucketed(updates), self.order).persist()
+        _, files, buckets = self._files()
+        new = self._resolve(updates, self.order).persist()
         try:
-            touched = {r[0] for r in new.select(BUCKET).distinct().collect()}
-            files = self._files()[1]
-            stored = {bucket: version for bucket, version in files.items() if bucket in touched}
+            added = new.count()
+            if not added:
+                return
+            stored = self._load(files) if files else None
+            wanted = self._buckets_for(added + (stored.count() if files else 0))
+            if not files or wanted >= 4 * buckets:
+                files, buckets = {}, wanted
+                if stored is not None:
+                    stored = self._bucketed(stored, buckets)
+            new = self._bucketed(new, buckets)
+            if files:
+                touched = {r[0] for r in new.select(BUCKET).distinct().collect()}
+                held = {bucket: version for bucket, version in files.items() if bucket in touched}
+                stored = self._load(held) if held else None
             merged = new
-            if stored and self.order:
-                merged = self._resolve(self._load(stored).unionByName(new), self.order)
-            elif stored:
-                both = self._load(stored).withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+            if stored is not None and self.order:
+                merged = self._resolve(stored.unionByName(new), self.order)
+            elif stored is not None:
+                both = stored.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
                 merged = self._resolve(both, "_new").drop("_new")
-            if touched:
-                self._write(merged, files)
+            self._write(merged, files, buckets)
         finally:
             new.unpersist()
 
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
+    def _buckets_for(self, rows: int) -> int:
+        return max(1, -(-rows // self.bucket_rows))
 
-    def _files(self) -> tuple[int, dict[int, int]]:
-        """The newest complete version, and for each bucket the version that wrote its files."""
+    def _bucketed(self, df: DataFrame, buckets: int) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(buckets)).cast("int"))
+
+    def _files(self) -> tuple[int, dict[int, int], int]:
+        """The newest complete version, the version that wrote each bucket's files, and the number of buckets."""
         files, folder = hadoop_path(self.spark, f"{self.path}/versions")
         found = sorted((int(s.getPath().getName()) for s in files.listStatus(folder)), reverse=True) if files.exists(folder) else []
         for number in found:
             if is_complete(self.spark, f"{self.path}/versions/{number}"):
-                rows = self.spark.read.schema(f"{BUCKET} INT, {VERSION} INT").parquet(f"{self.path}/versions/{number}").collect()
-                return number, {r[0]: r[1] for r in rows}
-        return 0, {}
+                rows = self.spark.read.schema(f"{BUCKET} INT, {VERSION} INT, {BUCKETS} INT").parquet(
+                    f"{self.path}/versions/{number}").collect()
+                return number, {r[0]: r[1] for r in rows}, max((r[2] for r in rows), default=0)
+        return 0, {}, 0
 
     def _load(self, files: dict[int, int]) -> DataFrame:
         root = f"{self.path}/data"
@@ -94,19 +112,20 @@ class KeyedTable:
                 .parquet(*(f"{root}/{VERSION}={version}/{BUCKET}={bucket}" for bucket, version in files.items()))
                 .drop(VERSION))
 
-    def _write(self, rows: DataFrame, before: dict[int, int]) -> None:
+    def _write(self, rows: DataFrame, before: dict[int, int], buckets: int) -> None:
         """Write the buckets of ``rows`` and then the version that has them in place of those ``before``."""
-        number = self._files()[0] + 1
+        number, last, _ = self._files()
+        number += 1
         folder = f"{self.path}/data/{VERSION}={number}"
-        rows.repartition(self.buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+        rows.repartition(buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
         self._written.add(number)
         files, where = hadoop_path(self.spark, folder)
         names = [s.getPath().getName() for s in files.listStatus(where)]
         after = before | {int(n.partition("=")[2]): number for n in names if n.startswith(f"{BUCKET}=")}
-        (self.spark.createDataFrame(list(after.items()), f"{BUCKET} INT, {VERSION} INT").coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.path}/versions/{number}"))
+        (self.spark.createDataFrame([(b, v, buckets) for b, v in after.items()], f"{BUCKET} INT, {VERSION} INT, {BUCKETS} INT")
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/versions/{number}"))
         # Files that this object wrote and neither this version nor the last one uses.
-        for old in self._written - {*after.values(), *before.values()}:
+        for old in self._written - {*after.values(), *last.values()}:
             files.delete(hadoop_path(self.spark, f"{self.path}/data/{VERSION}={old}")[1], True)
             self._written.discard(old)
 
@@ -114,7 +133,8 @@ class KeyedTable:
         """One row per key, that of the greatest ``order``; all rows without one."""
         if order is None:
             return df
-        values = [c for c in df.columns if c not in (*self.key, BUCKET, order)]
+        keys = [c for c in df.columns if c in (*self.key, BUCKET)]
+        values = [c for c in df.columns if c not in (*keys, order)]
         winner = F.max(F.struct(F.col(order).alias("o"), *values)).alias("w")
-        return (df.groupBy(*self.key, BUCKET).agg(winner)
-                .select(*self.key, BUCKET, F.col("w.o").alias(order), *[F.col("w." + c).alias(c) for c in values]))
+        return (df.groupBy(*keys).agg(winner)
+                .select(*keys, F.col("w.o").alias(order), *[F.col("w." + c).alias(c) for c in values]))

@@ -1,14 +1,13 @@
 """Jobs that stop and go on, files that land late, and input that is slightly wrong. All rows are made up."""
 
 import datetime as dt
-import os
-import shutil
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
 import support
+from support import land
 from rill.functions import decimal_number, lenient_int, strict_int, utf8_text
 from rill.functions import json as J
 from rill.plans import bands, cars, replay, topics
@@ -19,18 +18,6 @@ from rill.streaming.keyed import KeyedTable
 NOW = dt.datetime(2024, 3, 1)
 
 
-def land(spark, folder, table, rows, schema, days_ago=0):
-    """Add a file of ``rows`` to a table, as if it were ``days_ago`` days old."""
-    target = folder / f"{table}.parquet"
-    target.mkdir(exist_ok=True)
-    made = folder / f"made-{table}-{len(os.listdir(target))}"
-    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(made))
-    part = next(made.glob("part-*"))
-    when = time.time() - days_ago * 86400
-    os.utime(part, (when, when))
-    shutil.copy2(part, target / f"{made.name}.parquet")
-
-
 def car(name, power, line):
     return ("cars/a.json", NOW + dt.timedelta(days=line), line, f'{{"Name": "{name}", "Horsepower": {power}}}')
 
@@ -68,7 +55,7 @@ def test_resumed_replay_delivers_each_row_once(spark, tmp_path):
 
 
 def test_broken_off_merge_leaves_the_store_whole(spark, tmp_path, monkeypatch):
-    store = KeyedTable(spark, str(tmp_path / "store"), ["name"], buckets=4)
+    store = KeyedTable(spark, str(tmp_path / "store"), ["name"], bucket_rows=5)
     store.create(spark.createDataFrame([(f"n{i}", i) for i in range(20)], "name string, n int"))
     updates = spark.createDataFrame([("n3", 300), ("new", 1)], "name string, n int")
     with monkeypatch.context() as patched:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import support
 from rill.operators import aggregates as A
+from rill.operators import joins
 from rill.plans import bands
 from rill.sources.tables import read_table
 from rill.streaming import sinks
@@ -123,7 +124,7 @@ def test_batch_folder_rewrite_replaces_batch(spark, tmp_path):
 
 
 def test_keyed_table_latest_row_wins(spark, tmp_path):
-    store = KeyedTable(spark, str(tmp_path / "store"), ["name"], buckets=4, order="seq")
+    store = KeyedTable(spark, str(tmp_path / "store"), ["name"], bucket_rows=1, order="seq")
     store.create(spark.createDataFrame([("a", 1, None), ("b", 2, None)], "name STRING, hp INT, seq BIGINT"))
     # A hot key updated many times in one batch, plus a null value and a new key.
     hot = [("a", i, i) for i in range(1, 200)]
@@ -136,7 +137,7 @@ def test_keyed_table_latest_row_wins(spark, tmp_path):
 
 
 def test_keyed_table_replace_without_order(spark, tmp_path):
-    store = KeyedTable(spark, str(tmp_path / "store"), ["name"], buckets=8)
+    store = KeyedTable(spark, str(tmp_path / "store"), ["name"], bucket_rows=1)
     store.create(spark.createDataFrame([("a", 1), ("b", 2)], "name STRING, hp INT"))
     store.merge(spark.createDataFrame([("b", 3), ("d", 4)], "name STRING, hp INT"))
     assert dict(store.read().collect()) == {"a": 1, "b": 3, "d": 4}
@@ -147,3 +148,14 @@ def test_run_folders_live_under_checkpoint_dir(spark):
     root = spark.sparkContext.getCheckpointDir().rstrip("/")
     assert run.checkpoint().startswith(root) and run.output().startswith(root)
     assert Run(spark, "where", run_id=run.run_id).base == run.base
+
+
+def test_players_of_one_band_are_spread_over_tasks(spark):
+    # Made-up rows: all players are in band 0.
+    players = spark.range(4000).selectExpr("id AS player_id", "0L AS player_band")
+    bands = spark.createDataFrame([(0, "a"), (1, "b")], "band_id long, band_name string")
+    left, right = joins.spread(players, bands, 8)
+    parts = {r["left_part"]: r["count"] for r in left.groupBy("left_part").count().collect()}
+    assert len(parts) == 8 and max(parts.values()) < 1000
+    pairs = left.join(right, (left["player_band"] == right["band_id"]) & (left["left_part"] == right["right_part"]))
+    assert pairs.count() == pairs.select("player_id").distinct().count() == 4000
