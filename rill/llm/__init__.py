@@ -5,7 +5,7 @@ job ``(spark, folder) -> DataFrame`` over the tables of ``folder``:
 
 * ``shards``         contiguous shards of nearly equal size
 * ``vectors``        near-duplicate embeddings
-* ``repeats``        lines that repeat across documents
+* ``repeats``        passages that repeat across documents
 * ``contamination``  benchmark passages inside documents
 * ``languages``      language identification from text, markup and host
 * ``near_copies``    near-duplicate documents

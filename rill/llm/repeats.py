@@ -1,9 +1,9 @@
-"""Lines and passages of short lines that repeat across documents, kept once."""
+"""Passages that repeat across documents, kept once."""
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
+import zlib
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -11,124 +11,218 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from rill.llm.held import BROADCAST_LISTS, held, sized
 from rill.sources.tables import read_table
 
-#: Lines of fewer words are left alone wherever they repeat, unless they repeat together with others beside them.
+#: Repeats of fewer words are left alone.
 LEAST_WORDS = 25
+#: Words from which on a sentence, or a few short ones in a row, are looked up.
+UNIT_WORDS = 8
+#: A sentence also ends after words whose checksum is a multiple of this, so that very long ones are compared in parts.
+PART_WORDS = 32
+#: Characters on each side of a first occurrence that a repeat is compared with.
+AROUND = 600
 
-_LINE = re.compile(r"[^\n]+")
-_WORD = re.compile(r"\w+")
+_WORD = re.compile(r"(\w+)(\W*)")
+_END = re.compile(r"[.!?\n。]")
 
 
-def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, key: str = "doc_id",
-                   text: str = "text", rank: str | None = None) -> DataFrame:
-    """Keep the first occurrence of each line or passage of short lines and cut the others out of their texts.
+def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key: str = "doc_id",
+                      text: str = "text", rank: str | None = None) -> DataFrame:
+    """Keep the first occurrence of each passage and cut the others out of their texts.
 
     Returns one row per row of ``docs``: ``key``, ``text`` without the cut
-    lines, and ``removed``, their places in the original text, in order:
-    ``start`` and ``length`` in characters (with the line break after it),
-    ``digest`` of the line or passage, and ``kept_in``, the id of the
-    document where it occurs first.
-
-    Lines are equal if their words are, ignoring case and punctuation. Those
-    under ``least_words`` words are compared together with the short lines
-    beside them: a passage is a run of short lines with just enough words,
-    and there is one from each line on and one up to each line. So short
-    lines are cut where ``least_words`` words or more repeat in a row, and
-    stay elsewhere. Of passages that overlap, ``removed`` has the later one
-    from where the other ends; an occurrence that overlaps the first one
-    loses only what follows it. Part of a first occurrence may be cut as a
-    repeat of a still earlier passage. The first occurrence is
-    that in the document of the lowest ``rank`` (by default the id), then of
-    the lowest id, then the first in the text. Null ranks and ids come last.
-    Documents that share an id and a text lose the same lines; a null text
-    stays null. Other columns are left out.
+    passages, and ``removed``, their places in the original text, in order:
+    ``start`` and ``length`` in characters, ``digest`` of the sentences that
+    were found again, and ``kept_in``, the id of the document that has them
+    first. The parts of a passage that other documents have first are listed
+    one by one.
+
+    Lines are taken apart into sentences, which are equal if their words are,
+    ignoring case and punctuation; those under ``UNIT_WORDS`` words are
+    compared together with what follows them. A repeat is extended word by
+    word on both sides for as long as it agrees with the first occurrence
+    (``AROUND`` characters at most), so it may begin and end inside a
+    sentence. Repeats of ``least_words`` words or more are cut, with the
+    punctuation after them.
+
+    The first occurrence is that in the document of the lowest ``rank`` (by
+    default the id), then of the lowest id, then the first in the text. Null
+    ranks and ids come last. An occurrence that overlaps the first one loses
+    only what follows it. Part of a first occurrence may be cut as a repeat
+    of a still earlier passage. Documents that share an id and a text lose
+    the same passages; a null text stays null. Other columns are left out.
     """
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("print"), F.col(text).alias("text"),
                        F.col(rank or key).alias("rank"))
     order = docs.schema[rank or key].dataType.simpleString()
-    lines = held(rows.where("text is not null").mapInArrow(
-        lambda batches: _lines(batches, least_words),
-        f"id {kind}, print long, rank {order}, start int, length int, digest binary"))
+    units = held(rows.where("text is not null").mapInArrow(
+        _units, f"id {kind}, print long, rank {order}, start int, end int, digest binary"))
     place = F.struct(F.col("rank").isNull().alias("no_rank"), "rank", F.col("id").isNull().alias("no_id"), "id",
-                     "start", "print", "length")
-    firsts = held(lines.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                     "start", "print", "end")
+    firsts = held(units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                   .where("n > 1").select("digest", "first"))
+    cut = held(_repeats(units.join(sized(firsts), "digest").where(place != F.col("first"))))
+    around = held(_surroundings(rows, firsts.join(sized(cut.where("open").select("digest").distinct()), "digest", "left_semi")))
+    found = held(cut.join(sized(around, BROADCAST_LISTS), "digest", "left").groupBy("id", "print").agg(F.array_sort(F.collect_list(
+        F.struct("start", "end", F.lower(F.hex("digest")).alias("digest"), "kept_in", "least",
+                 F.when(F.col("open"), F.col("before")).alias("before"),
+                 F.when(F.col("open"), F.col("after")).alias("after")))).alias("found")))
+    found = found.select(F.col("id").alias("_id"), F.col("print").alias("_print"), "found")
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))
+    spans = _cuts(kind, least_words)("text", "found")
+    whole = F.struct("text", F.array().cast(f"array<{_span(kind)}>").alias("removed"))
+    return (rows.join(sized(found, BROADCAST_LISTS), same, "left")
+            .withColumn("rest", F.when(F.col("found").isNull(), whole).otherwise(spans))
+            .select(F.col("id").alias(key), "rest.text", "rest.removed"))
+
+
+def _repeats(matches: DataFrame) -> DataFrame:
+    """The repeated units of each document, cut so that none overlap.
+
+    ``least`` is the first character that may be cut, as a text keeps the
+    first occurrence in itself. ``open`` tells that the unit before or after
+    it in the text is no repeat.
+    """
     same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("print") == F.col("first.print"))
-    before = Window.partitionBy("id", "print").orderBy("start", F.desc("end"), "digest").rowsBetween(
-        Window.unboundedPreceding, -1)
-    cut = (lines.join(sized(firsts), "digest").where(place != F.col("first"))
-           .select("id", "print", "digest", F.col("first.id").alias("kept_in"), (F.col("start") + F.col("length")).alias("end"),
-                   F.when(same, F.greatest("start", F.col("first.start") + F.col("first.length")))
-                   .otherwise(F.col("start")).alias("start"))
-           .where("start < end").withColumn("start", F.greatest("start", F.max("end").over(before))).where("start < end")
-           .groupBy("id", "print").agg(F.array_sort(F.collect_set(F.struct(
-               "start", (F.col("end") - F.col("start")).alias("length"), F.lower(F.hex("digest")).alias("digest"), "kept_in")))
-               .alias("removed")))
-    cut = held(cut).select(F.col("id").alias("_id"), F.col("print").alias("_print"), "removed")
-    none = F.array().cast(cut.schema["removed"].dataType)
-    return (rows.join(sized(cut, BROADCAST_LISTS), F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print")), "left")
-            .select(F.col("id").alias(key), without_spans("text", "removed").alias("text"),
-                    F.coalesce("removed", none).alias("removed")))
-
-
-@F.arrow_udf(StringType())
-def without_spans(text: pa.Array, spans: pa.Array) -> pa.Array:
-    """``text`` without the characters of ``spans``, which are in order and apart."""
-    out = []
-    for value, cuts in zip(text, spans, strict=True):
-        whole, cuts = value.as_py(), cuts.as_py()
-        if whole is not None and cuts:
-            ends = [0, *(c["start"] + c["length"] for c in cuts)]
-            whole = "".join(whole[a:b] for a, b in zip(ends, [*(c["start"] for c in cuts), len(whole)], strict=True))
-        out.append(whole)
-    return pa.array(out, pa.string())
-
-
-def _lines(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
-    """Place and digest of each line of at least ``least_words`` words and each passage of shorter ones."""
+    least = F.when(same, F.col("first.end")).otherwise(0)
+    text = Window.partitionBy("id", "print")
+    before = text.orderBy("start", F.desc("end"), "digest").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = text.orderBy("start")
+    apart = (matches.select("id", "print", "digest", F.col("first.id").alias("kept_in"), least.alias("least"), "end",
+                                       F.greatest("start", least).alias("start")).where("start < end")
+             .withColumn("start", F.greatest("start", F.max("end").over(before))).where("start < end"))
+    joined = (F.lag("end").over(in_order) == F.col("start")) & (F.lead("start").over(in_order) == F.col("end"))
+    return apart.withColumn("open", ~F.coalesce(joined, F.lit(False)))
+
+
+def _surroundings(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The text before and after each first occurrence: ``digest, before, after``."""
+    firsts = held(firsts.select("digest", F.col("first.id").alias("_id"), F.col("first.print").alias("_print"),
+                                F.col("first.start").alias("start"), F.col("first.end").alias("end")))
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))
+    from_char = F.greatest(F.col("start") - AROUND, F.lit(0))
+    return rows.join(sized(firsts), same).select(
+        "digest", F.substring("text", from_char + 1, F.col("start") - from_char).alias("before"),
+        F.substring("text", F.col("end") + 1, F.lit(AROUND)).alias("after")).dropDuplicates(["digest"])
+
+
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place and digest of the shortest run of whole sentences with enough words, from each sentence on."""
     for batch in batches:
-        row, start, length, digest = [], [], [], []
+        row, start, end, digest = [], [], [], []
         for i, value in enumerate(batch["text"]):
-            text = value.as_py()
-            for first, end, words in _passages(text, least_words):
+            for first, last, words in _runs(value.as_py()):
                 row.append(i)
                 start.append(first)
-                length.append(min(end + 1, len(text)) - first)
-                digest.append(xxhash.xxh128_digest(" ".join(words)))
+                end.append(last)
+                digest.append(xxhash.xxh128_digest(words))
         same = batch.select(["id", "print", "rank"]).take(pa.array(row, pa.int64()))
         yield pa.RecordBatch.from_arrays(
-            [*same.columns, pa.array(start, pa.int32()), pa.array(length, pa.int32()), pa.array(digest, pa.binary())],
-            ["id", "print", "rank", "start", "length", "digest"])
-
-
-def _passages(text: str, least_words: int) -> Iterator[tuple[int, int, list[str]]]:
-    """Start, end and words of each long line, and of each passage of the short lines between them."""
-    short = []
-    for line in _LINE.finditer(text):
-        words = _WORD.findall(line[0].lower())
-        if len(words) >= least_words:
-            yield from _together(short, least_words)
-            short = []
-            yield line.start(), line.end(), words
-        elif words:
-            short.append((line.start(), line.end(), words))
-    yield from _together(short, least_words)
-
-
-def _together(lines: list[tuple[int, int, list[str]]], least_words: int) -> Iterator[tuple[int, int, list[str]]]:
-    """The shortest runs of ``lines`` with ``least_words`` words from each line on and up to each line."""
-    until = [0, *accumulate(len(words) for _, _, words in lines)]
-    runs = {(i, bisect_left(until, n + least_words)) for i, n in enumerate(until[:-1]) if n + least_words <= until[-1]}
-    runs |= {(bisect_right(until, n - least_words) - 1, i) for i, n in enumerate(until) if i and n >= least_words}
-    for a, b in sorted(runs):
-        yield lines[a][0], lines[b - 1][1], [word for _, _, words in lines[a:b] for word in words]
-
-
-def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with every repeated line or passage kept only in the first document that has it."""
-    return repeated_lines(read_table(spark, folder, "documents"))
+            [*same.columns, pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(digest, pa.binary())],
+            ["id", "print", "rank", "start", "end", "digest"])
+
+
+def _runs(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end (that of the next word) and words of each run of sentences that is looked up."""
+    first = _WORD.search(text)
+    if not first:
+        return
+    found = _WORD.findall(text, first.start())
+    words = [word.lower() for word, _ in found]
+    places = list(accumulate((len(word) + len(gap) for word, gap in found), initial=first.start()))
+    ends = [i for i, (word, (_, gap)) in enumerate(zip(words, found, strict=True), 1)
+            if gap != " " and _END.search(gap) or zlib.crc32(word.encode("utf-8", "replace")) % PART_WORDS == 0]
+    if not ends or ends[-1] != len(words):
+        ends.append(len(words))
+    until = 0
+    for a in [0, *ends[:-1]]:
+        while until < len(ends) and ends[until] < a + UNIT_WORDS:
+            until += 1
+        if until == len(ends):
+            return
+        yield places[a], places[ends[until]], " ".join(words[a:ends[until]])
+
+
+def _span(kind: str) -> str:
+    return f"struct<start:int,length:int,digest:string,kept_in:{kind}>"
+
+
+def _cuts(kind: str, least_words: int):
+    """A function of a text and its repeated units: the text without its repeated passages, and their places."""
+
+    @F.arrow_udf(f"struct<text:string,removed:array<{_span(kind)}>>")
+    def rest(text: pa.Array, found: pa.Array) -> pa.Array:
+        out = []
+        for value, units in zip(text, found, strict=True):
+            if not units.is_valid:
+                out.append(None)
+                continue
+            whole, removed = value.as_py(), []
+            for passage in _passages(whole, units.as_py()):
+                if len(_WORD.findall(whole, passage[0]["start"], passage[-1]["end"])) >= least_words:
+                    removed += passage
+            ends = [0, *(x["end"] for x in removed)]
+            starts = [*(x["start"] for x in removed), len(whole)]
+            out.append({"text": "".join(whole[a:b] for a, b in zip(ends, starts, strict=True)),
+                        "removed": [{"start": x["start"], "length": x["end"] - x["start"], "digest": x["digest"],
+                                     "kept_in": x["kept_in"]} for x in removed]})
+        return pa.array(out, pa.struct([("text", pa.string()), ("removed", pa.list_(pa.struct(
+            [("start", pa.int32()), ("length", pa.int32()), ("digest", pa.string()), ("kept_in", found.type.value_type.field("kept_in").type)])))]))
+
+    return rest
+
+
+def _passages(text: str, units: list[dict]) -> Iterator[list[dict]]:
+    """The repeated units that touch each other after each was extended, as one passage."""
+    passage: list[dict] = []
+    for unit in units:
+        least = max(unit["least"], passage[-1]["end"] if passage else 0)
+        unit["start"] = _before(text, unit["start"], least, unit["before"] or "")
+        unit["end"] = _after(text, unit["end"], unit["after"] or "")
+        if passage and unit["start"] > passage[-1]["end"]:
+            yield _closed(text, passage)
+            passage = []
+        elif passage:
+            unit["start"] = passage[-1]["end"]
+        if unit["start"] < unit["end"]:
+            passage.append(unit)
+    if passage:
+        yield _closed(text, passage)
+
+
+def _before(text: str, start: int, least: int, before: str) -> int:
+    """Where the words in front of ``start`` begin to agree with the last words of ``before``."""
+    known = _WORD.findall(before)[len(before) >= AROUND:]
+    words = list(_WORD.finditer(text, max(least, start - 2 * AROUND), start))
+    for (word, _), match in zip(reversed(known), reversed(words), strict=False):
+        at = match.start()
+        if word.lower() != match[1].lower() or at and at == start - 2 * AROUND and text[at - 1].isalnum():
+            break
+        start = at
+    return start
+
+
+def _after(text: str, end: int, after: str) -> int:
+    """Where the words from ``end`` on cease to agree with the first words of ``after``."""
+    known = _WORD.findall(after)
+    for (word, _), match in zip(known[:len(known) - (len(after) >= AROUND)], _WORD.finditer(text, end), strict=False):
+        if word.lower() != match[1].lower():
+            break
+        end = match.end()
+    return end
+
+
+def _closed(text: str, passage: list[dict]) -> list[dict]:
+    """``passage`` without the line break at its end if it begins inside a line."""
+    start, end = passage[0]["start"], passage[-1]["end"]
+    if start and text[start - 1] != "\n" and (tail := re.search(r"\s*\n\s*\Z", text[passage[-1]["start"]:end])):
+        passage[-1]["end"] -= len(tail[0])
+    return passage
+
+
+def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with every repeated passage kept only in the first document that has it."""
+    return repeated_passages(read_table(spark, folder, "documents"))

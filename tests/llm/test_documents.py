@@ -148,43 +148,58 @@ def test_benchmark_hits_of_empty_tables(spark):
     assert [r.spans for r in contamination.benchmark_hits(table(spark, [(1, "a b")]), bench).collect()] == [[]]
 
 
-def test_repeated_lines_stay_once_and_give_texts_back(spark):
-    passage = prose(70, 60, 60)
-    texts = [(i, prose(i, 90, 30) + ("\n" + passage if i % 3 == 0 else "") + "\nshort line") for i in range(30)]
-    texts += [(40, passage.upper() + "\nend"), (41, f"{passage}\n{passage}"), *ODD]
-    got = repeats.repeated_lines(table(spark, texts)).collect()
+def repeated_words(texts, least):
+    """Places of the words of each text inside a run of ``least`` words that stands earlier, by looking at every run."""
+    seen, out = set(), {}
+    for doc, text in texts:
+        words = [w.lower() for w in re.findall(r"\w+", text)]
+        runs = [tuple(words[i:i + least]) for i in range(len(words) - least + 1)]
+        out[doc], own = set(), {}
+        for i, run in enumerate(runs):
+            if run in seen or own.setdefault(run, i) <= i - least:
+                out[doc] |= set(range(i, i + least))
+        seen.update(runs)
+    return out
+
+
+def test_repeated_passages_stay_once_wherever_they_begin(spark):
+    def sentences(seed, words):
+        return ". ".join(prose(seed * 1000 + i, n, n) for i, n in enumerate([7, 12, 3, 16] * (words // 38 + 1)))
+
+    passage, least = sentences(70, 76), repeats.LEAST_WORDS
+    middle = " ".join(passage.split()[3:-2])  # begins and ends inside a sentence
+    texts = [(i, f"{prose(500 + i, 45, 30)} left{i} {(passage, middle, '')[i % 3]} right{i} {prose(300 + i, 50, 25)}") for i in range(30)]
+    texts += [(40, f"{prose(540, 31, 31)} {passage.upper()}\nend of it"), (41, f"{middle}\n{prose(41, 9)}\n{middle}"),
+              (42, " ".join(passage.split()[:20])), *ODD]
+    got = repeats.repeated_passages(table(spark, texts)).collect()
     assert len(got) == len(texts)
-    original = {i: t for i, t in texts}
-    seen = {}
-    for doc, text in sorted((x for x in original.items() if x[0] is not None and x[1]), key=lambda x: x[0]):
-        for line in text.split("\n"):
-            if len(re.findall(r"\w+", line)) >= repeats.LEAST_WORDS:
-                seen.setdefault(line.lower(), doc)
+    original = dict(texts)
+    want = repeated_words(sorted((i, t) for i, t in original.items() if i is not None and t), least)
     for r in got:
         if r.text is None or r.doc_id is None:
             continue
-        whole = original[r.doc_id]
-        rest, cut = whole, []
+        whole, starts = original[r.doc_id], [m.start() for m in re.finditer(r"\w+", original[r.doc_id])]
+        rest = whole
         for span in reversed(r.removed):
-            cut.append(rest[span.start:span.start + span.length])
-            assert seen[cut[-1].strip("\n").lower()] == span.kept_in
             rest = rest[:span.start] + rest[span.start + span.length:]
         assert rest == r.text
-        long = [x.lower() for x in rest.split("\n") if len(re.findall(r"\w+", x)) >= repeats.LEAST_WORDS]
-        assert all(seen[x] == r.doc_id for x in long) and len(long) == len(set(long))
-    assert repeats.repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
+        cut = {i for i, at in enumerate(starts) for x in r.removed if x.start <= at < x.start + x.length}
+        assert cut == want.get(r.doc_id, set()), r.doc_id
+    assert {x.kept_in for r in got if r.doc_id == 40 for x in r.removed} == {0}
+    assert next(r.text for r in got if r.doc_id == 40) == f"{prose(540, 31, 31)} \nend of it"
+    assert repeats.repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
 def test_repeated_passages_of_short_lines_stay_once(spark):
     poem, verse = prose(80, 70, 7), prose(81, 12, 6)
     texts = [(1, f"own one\n{poem}\nown end"), (2, f"{prose(2, 30, 30)}\nown two\n\n{poem.upper()}\nlast"), (3, poem), (4, verse),
              (5, f"{verse}\nown five"), (6, "\n".join(["again and again it says this line"] * 12))]
-    got = {r.doc_id: r for r in repeats.repeated_lines(table(spark, texts)).collect()}
+    got = {r.doc_id: r for r in repeats.repeated_passages(table(spark, texts)).collect()}
     original = dict(texts)
     assert [got[i].text for i in (1, 4, 5)] == [original[i] for i in (1, 4, 5)]
     assert got[2].text == f"{prose(2, 30, 30)}\nown two\n\nlast" and got[3].text == ""
     assert {x.kept_in for i in (2, 3) for x in got[i].removed} == {1}
-    assert got[6].text == "again and again it says this line\n" * 4
+    assert original[6].startswith(got[6].text) and 7 <= len(got[6].text.split()) < 25  # no part of a loop but its start
 
 
 def test_boilerplate_is_what_enough_sites_share(spark):
