@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.llm.components import connected_components
@@ -22,8 +22,8 @@ SHINGLE_WORDS = 5
 SAMPLES = 12
 #: Samples that a row of a sorted list carries.
 CARRIED = 4
-#: Neighbours compared in each sorted list, pass by pass; later passes skip pairs that were tried or are in one group.
-REACHES = (2, 5, 16)
+#: Neighbours compared in each sorted list.
+REACH = 4
 
 _WORD = re.compile(r"\w+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -37,27 +37,31 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", t
     Returns one row per row of ``docs``: ``key``, ``class_id`` (the smallest
     id of the document's group), and ``kept`` (whether the row has that id).
 
-    Texts are compared as sequences of five-word shingles, ignoring case and
-    punctuation. Their similarity is the number of shingles that an alignment
-    matches in order, over the number of distinct places in both; two texts
-    of ``similarity`` or more are linked, and groups are what links reach.
+    Texts are compared word by word, ignoring case and punctuation. Their
+    similarity is the number of words that an alignment matches in order,
+    over the number of distinct places in both; two texts of ``similarity``
+    or more are linked, and groups are what links reach. Partners are found
+    by their five-word shingles:
 
     * Documents with the same words are one text from the start.
     * Each text is sampled twelve times: the two shingles that a random order
       puts first, in the order in which the text has them. Shingles carry the
       number of their occurrence, so repeats count.
-    * For each sample the texts are sorted by it and the next three, so that
-      texts that agree in several stand side by side. Close neighbours are
-      aligned; then wider ones that are not yet in one group, so a text that
-      has found its group is not compared with all of it.
-    * Texts that then still have a sample in common with another group may
-      have a partner too far away in the lists. They are searched by their
-      rarest shingles, of which two texts of ``similarity`` share one, so no
-      such partner is missed, however many texts share a sample.
-
-    A text without words is alone in its group unless its id repeats. Rows
-    with a null id get a null ``class_id`` and are kept. Rows that share an
-    id share a group. Other columns are left out.
+    * Of the texts with a sample in common one is the pivot. Each text is
+      aligned with the pivot that shares most samples with it, then with
+      another one that is not yet in its group. A group of any size takes one
+      alignment for each text, not for each pair.
+    * Texts that still share samples with another group are sorted by them,
+      and close neighbours that agree in several are aligned.
+    * The rest are searched by their rarest shingles, of which two texts
+      share one if ``similarity`` of their shingles match. So no such partner
+      is missed, however many texts share a sample.
+
+    A pair whose changed words are so spread that fewer shingles match is
+    linked if it meets in the steps before. A text without words is alone in
+    its group unless its id repeats. Rows with a null id get a null
+    ``class_id`` and are kept. Rows that share an id share a group. Other
+    columns are left out.
     """
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     prints = held(source.where("id is not null")
@@ -65,18 +69,15 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", t
                                "sample array<long>"))
     texts = held(prints.groupBy("words").agg(F.min(F.struct("id", "size", "sample")).alias("first"))
                  .select("words", "first.*"))
-    lists = held(texts.where("size > 0").select("id", "size", F.explode(F.array(*(
-        F.struct(F.lit(i).alias("list"), F.array(*(F.col("sample")[(i + k) % SAMPLES] for k in range(CARRIED)))
-                 .alias("values")) for i in range(SAMPLES)))).alias("entry")).select("id", "size", "entry.*"))
+    entries = texts.where("size > 0").select("id", "size", F.col("id").alias("group"), F.explode(F.array_distinct("sample")).alias("value"))
+    members, links, tried = held(_shared(entries)), None, None
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = tried = None
-    for reach in (*REACHES, None):
-        groups = lists.withColumn("group", F.col("id")) if links is None else (
-            lists.join(connected_components(links), F.col("id") == F.col("node"), "left")
-            .select("id", "size", "list", "values", F.coalesce("component", "id").alias("group")))
-        new = _neighbours(groups, reach, similarity) if reach else _apart(source, groups, similarity)
-        if tried is not None:
-            new = new.join(tried, ["a", "b"], "left_anti")
+    for search in (_pivots, _pivots, _neighbours, _apart):
+        if links is not None:
+            groups = connected_components(links)
+            members = held(_shared(members.join(sized(groups), F.col("id") == F.col("node"), "left")
+                                   .select("id", "size", F.coalesce("component", "group").alias("group"), "value")))
+        new = search(members, tried, similarity, texts, source)
         new = held(new.repartition(tasks, "a"))  # few bytes, but much work each
         found = _aligned(source, new, similarity)
         links = found if links is None else links.union(found)
@@ -88,20 +89,54 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", t
         F.coalesce(F.col("component") == F.col(key), F.lit(True)).alias("kept"))
 
 
-def _neighbours(lists: DataFrame, reach: int, similarity: float) -> DataFrame:
-    """Pairs of texts at most ``reach`` places apart in a sorted list that may reach ``similarity``.
+def _shared(entries: DataFrame) -> DataFrame:
+    """The rows of ``entries`` whose ``value`` several groups have."""
+    mixed = held(entries.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                 .where("low != high").select("value"))
+    return entries.join(sized(mixed), "value", "left_semi")
 
-    They are of different groups and share samples, and neither is too long for the other.
+
+def _may_match(size: Column, other: Column, similarity: float) -> Column:
+    """Whether two numbers of shingles allow the similarity of the words."""
+    more = SHINGLE_WORDS - 1
+    return F.least(size, other) + more >= (F.greatest(size, other) + more) * similarity - 1e-6
+
+
+def _untried(pairs: DataFrame, tried: DataFrame | None) -> DataFrame:
+    return pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
+
+
+def _pivots(members: DataFrame, tried: DataFrame | None, similarity: float, *_: DataFrame) -> DataFrame:
+    """Each text with the pivot of another group that has most samples in common with it."""
+    pivots = held(members.groupBy("value").agg(F.min(F.struct("group", "id", "size")).alias("low"),
+                                               F.max(F.struct("group", "id", "size")).alias("high"))
+                  .select("value", F.explode(F.array("low", "high")).alias("pivot")))
+    pairs = (members.join(sized(pivots), "value")
+             .where((F.col("group") != F.col("pivot.group")) & _may_match(F.col("size"), F.col("pivot.size"), similarity))
+             .groupBy("id", F.col("pivot.id").alias("pivot")).count()
+             .select("id", "pivot", "count", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")))
+    return _untried(pairs, tried).groupBy("id").agg(F.max(F.struct("count", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
+
+
+def _neighbours(members: DataFrame, tried: DataFrame | None, similarity: float, texts: DataFrame, *_: DataFrame) -> DataFrame:
+    """Pairs of texts at most ``REACH`` places apart in a sorted list that may reach ``similarity``.
+
+    For each sample the texts are sorted by it and the next three. Pairs are
+    of different groups and agree in several, and neither is too long for
+    the other.
     """
-    kind = lists.schema["id"].dataType.simpleString()
+    kind = members.schema["id"].dataType.simpleString()
     order = ["list", "values", "id"]
+    lists = (texts.join(sized(held(members.select("id", "group").distinct())), "id").select("id", "group", "size", F.explode(F.array(*(
+        F.struct(F.lit(i).alias("list"), F.array(*(F.col("sample")[(i + k) % SAMPLES] for k in range(CARRIED))).alias("values"))
+        for i in range(SAMPLES)))).alias("entry")).select("id", "group", "size", "entry.*"))
     pairs = (lists.repartitionByRange(*order).sortWithinPartitions(*order)
-             .mapInArrow(lambda batches: _pairs(batches, reach, similarity), f"a {kind}, b {kind}"))
-    return pairs.distinct()
+             .mapInArrow(lambda batches: _pairs(batches, similarity), f"a {kind}, b {kind}"))
+    return _untried(pairs.distinct(), tried)
 
 
-def _pairs(batches: Iterator[pa.RecordBatch], reach: int, similarity: float) -> Iterator[pa.RecordBatch]:
-    """Compare each row with the ``reach`` rows before it; the last rows of a batch are carried to the next.
+def _pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Compare each row with the ``REACH`` rows before it; the last rows of a batch are carried to the next.
 
     Rows on the two sides of a range boundary are not compared; like those
     further apart, they are left to ``_apart``.
@@ -115,20 +150,21 @@ def _pairs(batches: Iterator[pa.RecordBatch], reach: int, similarity: float) ->
         ids, groups, lists, sizes, values = rows
         first = 0 if tail is None else len(tail[0])
         out = []
-        for step in range(1, reach + 1):
+        for step in range(1, REACH + 1):
             b = np.arange(max(first, step), len(ids))
             a = b - step
             equal = values[a] == values[b]
             near = equal[:, 0] & (equal.sum(axis=1) > 1) & (lists[a] == lists[b]) & (groups[a] != groups[b])
-            near &= np.minimum(sizes[a], sizes[b]) >= similarity * np.maximum(sizes[a], sizes[b])
+            more = SHINGLE_WORDS - 1
+            near &= np.minimum(sizes[a], sizes[b]) + more >= similarity * (np.maximum(sizes[a], sizes[b]) + more) - 1e-6
             out.append((ids[a[near]], ids[b[near]]))
         a, b = (np.concatenate(x) for x in zip(*out, strict=True))
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-        tail = [x[-reach:] for x in rows]
+        tail = [x[-REACH:] for x in rows]
 
 
-def _apart(source: DataFrame, lists: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of different groups that may reach ``similarity``, among all texts with a sample that two groups share.
+def _apart(members: DataFrame, tried: DataFrame | None, similarity: float, _: DataFrame, source: DataFrame) -> DataFrame:
+    """Pairs of different groups that may have ``similarity`` of their shingles in common, among all ``members``.
 
     With the shingles of all texts in one order, rarest first, two similar
     texts share one among the first of each: were it later, too few would be
@@ -136,12 +172,8 @@ def _apart(source: DataFrame, lists: DataFrame, similarity: float) -> DataFrame:
     need no search. Of the texts with a shingle, those of its largest group
     are only paired with the rest.
     """
-    value = F.col("values")[0]
-    mixed = held(lists.groupBy("list", value.alias("value")).agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                 .where("low != high").select("list", "value"))
-    texts = held(lists.withColumn("value", value).join(sized(mixed), ["list", "value"], "left_semi")
-                 .select("id", "group").distinct())
-    kind = lists.schema["id"].dataType.simpleString()
+    texts = held(members.select("id", "group").distinct())
+    kind = members.schema["id"].dataType.simpleString()
     items = held(source.where("text is not null").join(sized(texts), "id").select("id", "group", "text").mapInArrow(
         _items, f"id {kind}, group {kind}, print long, size int, items array<long>"))
     each = items.select("id", "group", "print", "size", F.explode("items").alias("item"))
@@ -163,7 +195,7 @@ def _apart(source: DataFrame, lists: DataFrame, similarity: float) -> DataFrame:
                    & ((F.col("b.group") == F.col("b.largest")) | (F.col("a.id") < F.col("b.id")))
                    & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-6)
                    & (F.least("a.left", "b.left") >= F.ceil(both * similarity / (1 + similarity) - 1e-6)))
-    return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+    return _untried(pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct(), tried)
 
 
 def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,9 +220,8 @@ def _aligned(source: DataFrame, pairs: DataFrame, similarity: float) -> DataFram
 
 
 def _similar(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
     for batch in batches:
-        known: dict[str, np.ndarray] = {}
+        known: dict[str, list[str]] = {}
         keep = []
         for a, b in zip(batch["text_a"], batch["text_b"], strict=True):
             pair = []
@@ -198,9 +229,9 @@ def _similar(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
                 if text not in known:
                     if len(known) > 64:
                         known.clear()
-                    known[text] = shingles(text, hashes)
+                    known[text] = _WORD.findall(text.lower())
                 pair.append(known[text])
-            keep.append(ordered_similarity(*pair, similarity) >= similarity)
+            keep.append(word_similarity(*pair, similarity) >= similarity)
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
         pa.default_memory_pool().release_unused()  # the worker process stays for later tasks
 
@@ -243,33 +274,39 @@ def shingles(text: str | None, hashes: WordHashes | None = None) -> np.ndarray:
     return out
 
 
-def ordered_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Shingles that an alignment of ``a`` and ``b`` matches, over the places of both; 0 if surely under ``least``.
+def word_similarity(a: list[str], b: list[str], least: float) -> float:
+    """Words that an alignment of ``a`` and ``b`` matches, over the places of both; 0 if surely under ``least``.
 
     An alignment that reaches ``least`` leaves a bounded number of places
     unmatched, so it stays in a band of that width around the diagonal; only
-    matches in the band count. As labelled shingles are unique in a text, the
-    best alignment is the longest increasing run of matched places.
+    matches in the band count. A row of the alignment is one number with a
+    bit for each word of ``a``; the cleared ones are the matches so far.
     """
     total = len(a) + len(b)
-    if not len(a) or not len(b) or min(len(a), len(b)) < least * max(len(a), len(b)):
-        return 0.0
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    band = total * (1 - least) / (1 + least)
-    near = np.abs(at_a - at_b) <= band
-    at_a, at_b = at_a[near], at_b[near]
-    if len(at_a) < least * (total - len(at_a)):
+    needed = least * total / (1 + least) - 1e-9
+    if min(len(a), len(b)) < needed or (Counter(a) & Counter(b)).total() < needed:
         return 0.0
-    places = at_b[np.argsort(at_a)]
-    if np.all(places[1:] > places[:-1]):
-        matched = len(places)
-    else:
-        ends: list[int] = []
-        for place in places.tolist():
-            at = bisect_left(ends, place)
-            ends[at:at + 1] = [place]
-        matched = len(ends)
-    return matched / (total - matched)
+    start, end = 0, min(len(a), len(b))
+    while start < end and a[start] == b[start]:
+        start += 1
+    tail = 0
+    while tail < end - start and a[-1 - tail] == b[-1 - tail]:
+        tail += 1
+    a, b = a[start:len(a) - tail], b[start:len(b) - tail]
+    places: dict[str, int] = defaultdict(int)
+    for i, word in enumerate(a):
+        places[word] |= 1 << i
+    whole, band = (1 << len(a)) - 1, int(total - 2 * needed) + 1
+    row = whole
+    for i, word in enumerate(b):
+        found = places.get(word, 0)
+        if found and band < len(a):
+            low = max(0, i - band)
+            found = (found >> low & (1 << (i + band + 1 - low)) - 1) << low
+        if matched := row & found:
+            row = (row + matched | row - matched) & whole
+    count = start + tail + len(a) - row.bit_count()
+    return count / (total - count)
 
 
 def sample(items: np.ndarray) -> np.ndarray:
