@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -19,13 +20,13 @@ from rill.sources.tables import read_table
 LEAST_WORDS = 25
 #: Words from which on a sentence, or a few short ones in a row, are looked up.
 UNIT_WORDS = 8
-#: A sentence also ends after words whose checksum is a multiple of this, so that very long ones are compared in parts.
+#: Sentences of more words are looked up in parts, cut after words whose checksum is a multiple of this.
 PART_WORDS = 32
 #: Characters on each side of a first occurrence that a repeat is compared with.
 AROUND = 600
 
-_WORD = re.compile(r"(\w+)(\W*)")
-_END = re.compile(r"[.!?\n。]")
+_SENTENCE = re.compile(r"\w[^.!?\n。]*")
+_WORD = re.compile(r"\w+")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key: str = "doc_id",
@@ -34,8 +35,8 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key: str
 
     Returns one row per row of ``docs``: ``key``, ``text`` without the cut
     passages, and ``removed``, their places in the original text, in order:
-    ``start`` and ``length`` in characters, ``digest`` of the sentences that
-    were found again, and ``kept_in``, the id of the document that has them
+    ``start`` and ``length`` in characters, ``digest`` of the first sentences
+    that were found again, and ``kept_in``, the id of the document that has them
     first. The parts of a passage that other documents have first are listed
     one by one.
 
@@ -60,16 +61,17 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key: str
     order = docs.schema[rank or key].dataType.simpleString()
     units = held(rows.where("text is not null").mapInArrow(
         _units, f"id {kind}, print long, rank {order}, start int, end int, digest binary"))
+    again = held(units.groupBy("digest").count().where("count > 1").select("digest"))
+    units = held(units.join(sized(again), "digest", "left_semi"))
     place = F.struct(F.col("rank").isNull().alias("no_rank"), "rank", F.col("id").isNull().alias("no_id"), "id",
                      "start", "print", "end")
-    firsts = held(units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                  .where("n > 1").select("digest", "first"))
-    cut = held(_repeats(units.join(sized(firsts), "digest").where(place != F.col("first"))))
-    around = held(_surroundings(rows, firsts.join(sized(cut.where("open").select("digest").distinct()), "digest", "left_semi")))
-    found = held(cut.join(sized(around, BROADCAST_LISTS), "digest", "left").groupBy("id", "print").agg(F.array_sort(F.collect_list(
-        F.struct("start", "end", F.lower(F.hex("digest")).alias("digest"), "kept_in", "least",
-                 F.when(F.col("open"), F.col("before")).alias("before"),
-                 F.when(F.col("open"), F.col("after")).alias("after")))).alias("found")))
+    firsts = units.groupBy("digest").agg(F.min(place).alias("first"))
+    found = held(_repeats(units.join(sized(held(firsts)), "digest").where(place != F.col("first"))))
+    from_first = ["kept_in", "first_print", "first_start", "first_end"]
+    around = held(_surroundings(rows, found.where("open").select(from_first).distinct()))
+    same_first = [found[c].eqNullSafe(around[c]) for c in from_first]
+    found = held(found.join(sized(around, BROADCAST_LISTS), same_first, "left").groupBy("id", "print").agg(F.array_sort(F.collect_list(
+        F.struct("start", "end", F.lower(F.hex("digest")).alias("digest"), found["kept_in"], "least", "before", "after"))).alias("found")))
     found = found.select(F.col("id").alias("_id"), F.col("print").alias("_print"), "found")
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))
     spans = _cuts(kind, least_words)("text", "found")
@@ -80,33 +82,40 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key: str
 
 
 def _repeats(matches: DataFrame) -> DataFrame:
-    """The repeated units of each document, cut so that none overlap.
+    """Where a document repeats whole sentences of another, in a row: one row per stretch, none overlapping.
 
     ``least`` is the first character that may be cut, as a text keeps the
-    first occurrence in itself. ``open`` tells that the unit before or after
-    it in the text is no repeat.
+    first occurrence in itself. ``open`` tells that what stands before or
+    after the stretch is no repeat.
     """
     same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("print") == F.col("first.print"))
     least = F.when(same, F.col("first.end")).otherwise(0)
     text = Window.partitionBy("id", "print")
-    before = text.orderBy("start", F.desc("end"), "digest").rowsBetween(Window.unboundedPreceding, -1)
     in_order = text.orderBy("start")
-    apart = (matches.select("id", "print", "digest", F.col("first.id").alias("kept_in"), least.alias("least"), "end",
-                                       F.greatest("start", least).alias("start")).where("start < end")
-             .withColumn("start", F.greatest("start", F.max("end").over(before))).where("start < end"))
-    joined = (F.lag("end").over(in_order) == F.col("start")) & (F.lead("start").over(in_order) == F.col("end"))
-    return apart.withColumn("open", ~F.coalesce(joined, F.lit(False)))
+    before = text.orderBy("start", F.desc("end"), "digest").rowsBetween(Window.unboundedPreceding, -1)
+    apart = (matches.select("id", "print", "digest", "first", least.alias("least"), "end", F.greatest("start", least).alias("start"))
+             .where("start < end").withColumn("start", F.greatest("start", F.max("end").over(before))).where("start < end"))
+    last = F.lag(F.struct("end", "first.id", "first.print")).over(in_order)
+    touches = F.coalesce(last["end"] == F.col("start"), F.lit(False))
+    goes_on = touches & last["id"].eqNullSafe(F.col("first.id")) & (last["print"] == F.col("first.print"))
+    closed = F.coalesce(F.lead("start").over(in_order) == F.col("end"), F.lit(False))
+    return (apart.withColumn("open", ~touches | ~closed).withColumn("new", (~goes_on).cast("int"))
+            .withColumn("stretch", F.sum("new").over(in_order))
+            .groupBy("id", "print", "stretch").agg(
+                F.min(F.struct("start", "first", "digest", "least")).alias("a"), F.max(F.struct("end", "first")).alias("b"),
+                F.bool_or("open").alias("open"))
+            .select("id", "print", "a.start", "b.end", "a.digest", "a.least", "open", F.col("a.first.id").alias("kept_in"),
+                    F.col("a.first.print").alias("first_print"), F.col("a.first.start").alias("first_start"),
+                    F.col("b.first.end").alias("first_end")))
 
 
 def _surroundings(rows: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The text before and after each first occurrence: ``digest, before, after``."""
-    firsts = held(firsts.select("digest", F.col("first.id").alias("_id"), F.col("first.print").alias("_print"),
-                                F.col("first.start").alias("start"), F.col("first.end").alias("end")))
-    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))
-    from_char = F.greatest(F.col("start") - AROUND, F.lit(0))
-    return rows.join(sized(firsts), same).select(
-        "digest", F.substring("text", from_char + 1, F.col("start") - from_char).alias("before"),
-        F.substring("text", F.col("end") + 1, F.lit(AROUND)).alias("after")).dropDuplicates(["digest"])
+    """``firsts`` with the text ``before`` and ``after`` each first occurrence."""
+    same = F.col("id").eqNullSafe(F.col("kept_in")) & (F.col("print") == F.col("first_print"))
+    from_char = F.greatest(F.col("first_start") - AROUND, F.lit(0))
+    return rows.join(sized(held(firsts)), same).select(
+        *firsts.columns, F.substring("text", from_char + 1, F.col("first_start") - from_char).alias("before"),
+        F.substring("text", F.col("first_end") + 1, F.lit(AROUND)).alias("after")).dropDuplicates(firsts.columns)
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,24 +135,34 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _runs(text: str) -> Iterator[tuple[int, int, str]]:
-    """Start, end (that of the next word) and words of each run of sentences that is looked up."""
-    first = _WORD.search(text)
-    if not first:
-        return
-    found = _WORD.findall(text, first.start())
-    words = [word.lower() for word, _ in found]
-    places = list(accumulate((len(word) + len(gap) for word, gap in found), initial=first.start()))
-    ends = [i for i, (word, (_, gap)) in enumerate(zip(words, found, strict=True), 1)
-            if gap != " " and _END.search(gap) or zlib.crc32(word.encode("utf-8", "replace")) % PART_WORDS == 0]
-    if not ends or ends[-1] != len(words):
-        ends.append(len(words))
-    until = 0
-    for a in [0, *ends[:-1]]:
-        while until < len(ends) and ends[until] < a + UNIT_WORDS:
-            until += 1
-        if until == len(ends):
+    """Start, end (that of the next sentence) and words of each run of sentences that is looked up."""
+    sentences = [(start, words) for start, words in _sentences(text) if words]
+    starts = [*(start for start, _ in sentences), len(text)]
+    parts = [" ".join(words) for _, words in sentences]
+    counts = [0, *accumulate(len(words) for _, words in sentences)]
+    for a in range(len(parts)):
+        b = bisect_left(counts, counts[a] + UNIT_WORDS, a)
+        if b == len(counts):
             return
-        yield places[a], places[ends[until]], " ".join(words[a:ends[until]])
+        yield starts[a], starts[b], " ".join(parts[a:b])
+
+
+def _sentences(text: str) -> Iterator[tuple[int, list[str]]]:
+    """Start and words of each sentence, and of each part of a long one."""
+    for sentence in _SENTENCE.finditer(text):
+        words = _WORD.findall(sentence[0].lower())
+        if len(words) <= PART_WORDS:
+            yield sentence.start(), words
+            continue
+        start, part = sentence.start(), []
+        for match in _WORD.finditer(text, *sentence.span()):
+            start = start if part else match.start()
+            part.append(match[0].lower())
+            if zlib.crc32(part[-1].encode("utf-8", "replace")) % PART_WORDS == 0:
+                yield start, part
+                part = []
+        if part:
+            yield start, part
 
 
 def _span(kind: str) -> str:
@@ -197,9 +216,9 @@ def _before(text: str, start: int, least: int, before: str) -> int:
     """Where the words in front of ``start`` begin to agree with the last words of ``before``."""
     known = _WORD.findall(before)[len(before) >= AROUND:]
     words = list(_WORD.finditer(text, max(least, start - 2 * AROUND), start))
-    for (word, _), match in zip(reversed(known), reversed(words), strict=False):
+    for word, match in zip(reversed(known), reversed(words), strict=False):
         at = match.start()
-        if word.lower() != match[1].lower() or at and at == start - 2 * AROUND and text[at - 1].isalnum():
+        if word.lower() != match[0].lower() or at and at == start - 2 * AROUND and text[at - 1].isalnum():
             break
         start = at
     return start
@@ -208,10 +227,12 @@ def _before(text: str, start: int, least: int, before: str) -> int:
 def _after(text: str, end: int, after: str) -> int:
     """Where the words from ``end`` on cease to agree with the first words of ``after``."""
     known = _WORD.findall(after)
-    for (word, _), match in zip(known[:len(known) - (len(after) >= AROUND)], _WORD.finditer(text, end), strict=False):
-        if word.lower() != match[1].lower():
+    for word, match in zip(known[:len(known) - (len(after) >= AROUND)], _WORD.finditer(text, end), strict=False):
+        if word.lower() != match[0].lower():
             break
         end = match.end()
+    while end < len(text) and not text[end].isalnum() and text[end] != "_":
+        end += 1
     return end
 
 
