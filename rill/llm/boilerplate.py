@@ -10,8 +10,6 @@ from rill.sources.tables import read_table
 
 #: Sites from which on a line is boilerplate.
 LEAST_SITES = 10
-#: Share of a document's characters above which shared lines make it a copy, which doesn't show what is boilerplate.
-MOST_REMOVED = 0.5
 #: Log2 of the sketch's registers; its estimates have a standard error of 1.04 / sqrt(registers).
 SKETCH_BITS = 12
 
@@ -36,56 +34,32 @@ def shared_lines(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
 _MARGIN = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
-def without_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES, most_removed: float = MOST_REMOVED,
-                        text: str = "text", site: str = "source") -> DataFrame:
+def without_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES, text: str = "text",
+                        site: str = "source") -> DataFrame:
     """``docs`` with the lines that at least ``least_sites`` sites share cut from ``text``.
 
     Lines are equal if they are the same but for case and white space at the
-    ends; blank lines stay. The lines of a text that was copied to many sites
-    are shared too, but only by its copies. So a site counts for a line only
-    through documents that are no copies: those in which shared lines not yet
-    known as boilerplate are at most ``most_removed`` of the rest. What
-    is boilerplate there is cut from every document, however much of it that
-    is; only a document with nothing else stays whole. All rows and columns
+    ends; blank lines stay. A text that was copied whole counts for one site,
+    the first by name, so copies alone make no boilerplate. A document that
+    has nothing but shared lines is left without text. All rows and columns
     are returned; documents with a null text stay as they are, those without
     a site lose lines but don't count as one.
     """
     pieces = F.split(text, "\n")
-    hashed = docs.select(F.xxhash64(text).alias("print"), F.col(site).cast("string").alias("site"), F.length(text).alias("whole"),
-                         F.transform(pieces, lambda x: F.struct(F.xxhash64(F.lower(F.trim(x))).alias("line"),
-                                                                (F.length(x) + 1).alias("size"))).alias("lines"))
-    blank = F.xxhash64(F.lit(""))
-    lines = held(hashed.select("print", "site", "whole", F.posexplode("lines").alias("at", "piece"))
-                 .select("print", "site", "whole", "at", "piece.*").where(F.col("line") != blank))
+    prints = docs.where(F.col(text).isNotNull()).select(
+        F.xxhash64(text).alias("print"), F.col(site).cast("string").alias("site"),
+        F.transform(pieces, lambda x: F.xxhash64(F.lower(F.trim(x)))).alias("lines"))
+    copied = held(prints.groupBy("print").agg(F.min("site").alias("first"), F.max("site").alias("last"))
+                  .where("first != last").select("print", "first"))
+    lines = held(prints.join(sized(copied), "print", "left")
+                 .select("print", F.coalesce("first", "site").alias("site"), F.posexplode("lines").alias("at", "line"))
+                 .where(F.col("line") != F.xxhash64(F.lit(""))))
     shared = held(shared_lines(lines.select("line", "site"), least_sites))
-    found = held(lines.join(sized(shared), "line", "left_semi"))
-    common = _boilerplate(found, least_sites, most_removed)
-    cut = held(found.join(sized(common), "line", "left_semi").groupBy("print").agg(F.collect_set("at").alias("_cut")))
+    cut = held(lines.join(sized(shared), "line", "left_semi").groupBy("print").agg(F.collect_set("at").alias("_cut")))
     kept = F.array_join(F.filter(pieces, lambda _, i: ~F.array_contains("_cut", i)), "\n")
     cut = sized(cut.withColumnRenamed("print", "_print"), BROADCAST_LISTS)
     return (docs.withColumn("_print", F.xxhash64(text)).join(cut, "_print", "left")
-            .withColumn("_kept", F.when(F.col("_cut").isNotNull(), kept))
-            .withColumn(text, F.when(F.col("_kept").rlike(r"\S"), F.col("_kept")).otherwise(F.col(text)))
-            .select(docs.columns))
-
-
-def _boilerplate(found: DataFrame, least_sites: int, most_removed: float) -> DataFrame:
-    """The lines of ``found``, all shared, that enough sites share in documents that are no copies.
-
-    Boilerplate that is known makes more documents count, so the search is
-    repeated until it finds no further line.
-    """
-    places = held(found.select("print", "whole", "at", "line", "size").distinct())
-    common, count = found.select("line").limit(0), 0
-    while True:
-        open_size = F.sum(F.when(F.col("known").isNull(), F.col("size")).otherwise(0))
-        pages = held(places.join(sized(common.withColumn("known", F.lit(True))), "line", "left").groupBy("print")
-                     .agg((F.first("whole") + 1 - F.sum("size")).alias("own"), open_size.alias("open"))
-                     .where(F.col("open") <= most_removed * (F.col("own") + F.col("open"))).select("print"))
-        common = held(shared_lines(found.join(sized(pages), "print", "left_semi").select("line", "site"), least_sites))
-        last, count = count, common.count()
-        if count == last:
-            return common
+            .withColumn(text, F.when(F.col("_cut").isNotNull(), kept).otherwise(F.col(text))).select(docs.columns))
 
 
 def document_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
