@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.llm.held import held
+from rill.llm.held import held, sized
 from rill.sources.tables import read_table
 from rill.streaming.jobs import Run
 
@@ -45,7 +45,7 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = LEAST_REV
     rows = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("digest"))
     firsts = held(rows.where(F.octet_length("payload") >= least_revisit).groupBy("digest")
                   .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"))
-    marked = rows.join(firsts, "digest", "left").select(
+    marked = rows.join(sized(firsts), "digest", "left").select(
         "page_id", "url", "payload", "digest", F.when(F.coalesce(F.col("page_id") != F.col("first"), F.lit(True)),
                                                       F.col("first")).alias("refers_to"))
     return held(marked.mapInArrow(lambda batches: _write(batches, folder), "path string"))
@@ -203,5 +203,5 @@ def _parsed(record: bytes, path: str) -> dict:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all web pages to archives in the shared folder and list the records read back from them."""
     paths = write_archives(read_table(spark, folder, "pages"), Run(spark, "page_archives").output())
-    return read_archives(paths.repartition("path")).select(
+    return read_archives(paths.repartition(max(1, paths.count()))).select(  # a task for each archive
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
