@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.llm.held import held, sized
+from rill.llm.held import BROADCAST_LISTS, held, sized
 from rill.sources.tables import read_table
 
 #: Consecutive words of a window.
@@ -55,52 +55,58 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, words: int = WINDOW_WORDS,
     least one of them whole, so a block is looked up in the set of the
     windows' half-window runs, and only around a known one are full windows
     compared. Both sets are sent to every executor while they are small
-    enough, and no text leaves the task that reads it.
+    enough, and texts stay in the task that reads them unless very many
+    documents have a known block.
     """
-    windows = held(benchmark_windows(items, words))
-    lengths = sorted(r.length for r in windows.select("length").distinct().collect())
-    texts = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("print"), plain_words(text).alias("plain"))
-    found = [_occurrences(texts, windows.where(F.col("length") == n), n) for n in lengths]
+    hits = _hits(docs, benchmark_windows(items, words), key, text)
     names = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("print"), F.when(
         F.col(text).isNull(), 0).otherwise(F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))).alias("n_words"))
-    none = F.array().cast("array<int>"), F.array().cast("array<string>")
-    if not found:
-        return names.select(F.col("id").alias(key), "n_words", none[0].alias("spans"), none[1].alias("items"))
-    hits = found[0]
-    for more in found[1:]:
-        hits = hits.unionByName(more)
-    hits = hits.groupBy("id", "print").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("places")))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     same = names["id"].eqNullSafe(hits["id"]) & (names["print"] == hits["print"])
     return names.join(hits, same, "left").select(
-        names["id"].alias(key), "n_words", F.coalesce("spans", none[0]).alias("spans"),
-        F.coalesce("items", none[1]).alias("items"))
+        names["id"].alias(key), "n_words", F.coalesce("spans", F.array().cast("array<int>")).alias("spans"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
-def _occurrences(texts: DataFrame, windows: DataFrame, length: int) -> DataFrame:
-    """Where windows of ``length`` words occur: ``id, print, places, items``."""
-    half = (length + 1) // 2
-    starts = length - half
+def _hits(docs: DataFrame, windows: DataFrame, key: str, text: str) -> DataFrame:
+    """``id, print, spans, items`` of each different document in which windows occur."""
+    windows = held(windows)
+    lengths = sorted(r.length for r in windows.select("length").distinct().collect())
+    half = F.ceil(F.col("length") / 2).cast("int")
     run = F.array_join(F.slice(F.split("window", " "), F.col("at") + 1, half), " ")
-    seeds = windows.select("window", F.explode(F.sequence(F.lit(0), F.lit(starts))).alias("at")).select(
-        F.xxhash64(run).alias("seed")).distinct()
-    blocks = F.regexp_extract_all("plain", F.lit(r"[^ ]++(?: [^ ]++){%d}" % (half - 1)), F.lit(0))
-    known = (texts.select("id", "print", "plain", F.posexplode(blocks).alias("block", "run"))
-             .withColumn("seed", F.xxhash64("run")).join(sized(held(seeds)), "seed", "left_semi"))
-    around = known.select("id", "print", F.split("plain", " ").alias("words"),
-                          F.explode(F.sequence(F.greatest(F.col("block") * half - starts, F.lit(0)),
-                                               F.col("block") * half)).alias("start"))
-    window = F.array_join(F.slice("words", F.col("start") + 1, length), " ")
-    return (around.select("id", "print", "start", window.alias("window"))
-            .join(sized(windows.select("window", "items")), "window")
-            .select("id", "print", F.sequence("start", F.col("start") + length - 1).alias("places"), "items"))
-
-
-def without_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` in which no window of the items occurs; rows without an id stay."""
-    bad = held(benchmark_hits(docs, items, key=key).where(F.size("spans") > 0).select(key).distinct())
-    return docs.join(sized(bad), key, "left_anti").select(docs.columns)
+    seeds = held(windows.select("window", "length", F.explode(F.sequence(F.lit(0), F.col("length") - half)).alias("at"))
+                 .select("length", half.alias("half"), F.xxhash64(run).alias("seed")).distinct())
+    texts = docs.where(F.col(text).isNotNull()).select(
+        F.col(key).alias("id"), F.xxhash64(text).alias("print"), F.col(text).alias("text"))
+    blocks = F.concat(F.array().cast("array<struct<half:int,block:int,seed:bigint>>"),
+                      *(_blocks(n) for n in sorted({(n + 1) // 2 for n in lengths})))
+    known = held(texts.select("id", "print", plain_words("text").alias("plain")).select("id", "print", F.inline(blocks))
+                 .join(sized(seeds), ["half", "seed"]).groupBy("id", "print", "length")
+                 .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence(
+                     F.greatest(F.col("block") * half - F.col("length") + half, F.lit(0)), F.col("block") * half)))).alias("starts")))
+    known = known.select(F.col("id").alias("_id"), F.col("print").alias("_print"), "length", "starts")
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))
+    # The words are an array's only element, so that they are split once and not for every window.
+    around = F.flatten(F.transform(F.array(F.split(plain_words("text"), " ")), lambda words: F.transform("starts", lambda at: F.struct(
+        at.alias("start"), F.array_join(F.slice(words, at + 1, F.col("length")), " ").alias("window")))))
+    return (texts.join(sized(known, BROADCAST_LISTS), same).select("id", "print", "length", F.inline(around))
+            .join(sized(windows), ["length", "window"])
+            .select("id", "print", F.sequence("start", F.col("start") + F.col("length") - 1).alias("places"), "items")
+            .groupBy("id", "print").agg(
+                F.array_sort(F.array_distinct(F.flatten(F.collect_set("places")))).alias("spans"),
+                F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
+
+
+def _blocks(words: int) -> Column:
+    """The consecutive blocks of ``words`` words of ``plain``: ``half`` (their length), ``block`` (their number), ``seed``."""
+    found = F.regexp_extract_all("plain", F.lit(r"[^ ]++(?: [^ ]++){%d}" % (words - 1)), F.lit(0))
+    return F.transform(found, lambda run, at: F.struct(F.lit(words).alias("half"), at.alias("block"), F.xxhash64(run).alias("seed")))
+
+
+def without_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` in which no window of the items occurs."""
+    bad = held(_hits(docs, benchmark_windows(items), key, text).select(F.col("id").alias("_id"), F.col("print").alias("_print")))
+    same = F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_print"))
+    return docs.join(sized(bad), same, "left_anti").select(docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
