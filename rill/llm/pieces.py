@@ -67,6 +67,13 @@ class MarkedWords:
         ids = np.array(self.ids, dtype=np.int32)[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
         return ids, np.diff(ends[words.offsets.to_numpy() - words.offsets[0].as_py()])
 
+    def column(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; a null text has none."""
+        parts = [self.encode(some) for some in _steps(texts)]
+        flat = np.concatenate([np.zeros(0, dtype=np.int32), *(ids for ids, _ in parts)])
+        ends = np.cumsum(np.concatenate([[0], *(each for _, each in parts)]))
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
+
 
 def _marked_words(texts: pa.Array) -> pa.ListArray:
     """The marked words of each text behind an empty string, which stands alone for an empty text.
@@ -91,10 +98,7 @@ def encode(text: str | Column, model: str) -> Column:
     def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = MarkedWords(proto)
         for column in columns:
-            parts = [words.encode(texts) for texts in _steps(column)]
-            flat = np.concatenate([np.zeros(0, dtype=np.int32), *(ids for ids, _ in parts)])
-            ends = np.cumsum(np.concatenate([[0], *(each for _, each in parts)]))
-            yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
+            yield words.column(column)
             pa.default_memory_pool().release_unused()  # the worker process stays for later tasks
 
     return ids(text)
@@ -108,12 +112,15 @@ def decode(ids: str | Column, model: str) -> Column:
     def text(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=proto)
         for column in columns:
-            yield pa.array([processor.decode(row.values.to_numpy().tolist()) if row.is_valid and len(row) else ""
-                            for row in column], pa.string())
+            yield _texts(processor, column)
 
     return text(ids)
 
 
+def _texts(processor: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
+    return pa.array([processor.decode(row.values.to_numpy().tolist()) if row.is_valid and len(row) else "" for row in ids], pa.string())
+
+
 def _steps(column: pa.Array) -> Iterator[pa.Array]:
     """The texts of ``column``, null as empty, in runs of about ``STEP_BYTES`` bytes."""
     texts = pc.fill_null(column, "")
@@ -123,9 +130,22 @@ def _steps(column: pa.Array) -> Iterator[pa.Array]:
 
 
 def tokenized(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``key``, ``ids`` and ``decoded``, the text that the ids give back."""
-    ids = docs.select(key, encode(text, model).alias("ids"))
-    return ids.select(key, "ids", decode("ids", model).alias("decoded"))
+    """One row per row of ``docs``: ``key``, ``ids`` and ``decoded``, the text that the ids give back.
+
+    One Python process encodes and decodes, so a task holds one model and ids go to Spark once.
+    """
+    proto = Path(model).read_bytes()
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = MarkedWords(proto)
+        for column in columns:
+            ids = words.column(column)
+            yield pa.StructArray.from_arrays([ids, _texts(words.model, ids)], ["ids", "decoded"])
+            del ids
+            pa.default_memory_pool().release_unused()
+
+    return docs.select(key, both(text).alias("tokens")).select(key, "tokens.ids", "tokens.decoded")
 
 
 def default_model() -> str:
