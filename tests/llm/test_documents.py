@@ -77,9 +77,8 @@ def test_near_copies_match_all_pairs(spark):
     texts += [(200 + i, prose(i % 2).upper().replace(" ", " - ")) for i in range(10)] + ODD
     got = near_copies.near_copies(table(spark, texts).withColumn("class_id", F.lit("clash"))).collect()
     assert len(got) == len(texts)
-    items = {i: near_copies.shingles(t) for i, t in texts if i is not None}
-    links = [(a, b) for a in items for b in items if a < b and len(items[a]) and len(items[b])
-             and plain_similarity(items[a].tolist(), items[b].tolist()) >= 0.8]
+    items = {i: re.findall(r"\w+", (t or "").lower()) for i, t in texts if i is not None}
+    links = [(a, b) for a in items for b in items if a < b and items[a] and items[b] and plain_similarity(items[a], items[b]) >= 0.8]
     want = components(items, links)
     assert {r.doc_id: r.class_id for r in got if r.doc_id is not None} == want
     assert all(r.kept == (r.doc_id is None or r.class_id == r.doc_id) for r in got)
@@ -96,7 +95,7 @@ def plain_similarity(a, b):
     """Longest common subsequence over the places of both, by the textbook table."""
     if a == b:
         return 1.0
-    if len(set(a) & set(b)) < 0.5 * min(len(a), len(b)):
+    if (Counter(a) & Counter(b)).total() < 0.6 * max(len(a), len(b)):
         return 0.0
     row = [0] * (len(b) + 1)
     for x in a:
@@ -106,6 +105,16 @@ def plain_similarity(a, b):
     return row[-1] / (len(a) + len(b) - row[-1])
 
 
+def test_word_similarity_is_that_of_the_full_table():
+    rng = random.Random(3)
+    for _ in range(300):
+        a = rng.choices("abcdefgh", k=rng.randint(1, 40))
+        b = [x for x in a if rng.random() > 0.1] + rng.choices("abcdefgh", k=rng.randint(0, 4))
+        want = plain_similarity(a, b) if b else 0
+        got = near_copies.word_similarity(a, b, 0.6)
+        assert got == pytest.approx(want) if want >= 0.6 else got < 0.6
+
+
 def test_near_copies_of_empty_table(spark):
     assert near_copies.near_copies(spark.createDataFrame([], SCHEMA)).collect() == []
 
@@ -142,6 +151,22 @@ def test_benchmark_hits_match_a_scan_of_all_windows(spark):
     assert sum(bool(spans) for _, _, spans, _ in want) > 10
 
 
+def test_only_documents_with_benchmark_passages_are_dropped(spark):
+    leak, clean = prose(50, 30), prose(1)
+    texts = [(1, leak), (1, clean), (2, clean + leak.upper()), (None, leak), (None, clean), (3, None), (4, "")]
+    bench = spark.createDataFrame([(1, leak)], "item_id long, text string")
+    got = contamination.without_contaminated(table(spark, texts), bench).collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter([(1, clean), (None, clean), (3, None), (4, "")])
+    assert contamination.without_contaminated(table(spark, texts), bench.limit(0)).count() == len(texts)
+
+
+def test_text_made_of_benchmark_passages_is_searched_in_one_go(spark):
+    leak = prose(50, 30)
+    bench = spark.createDataFrame([(1, leak), (2, "bark felt")], "item_id long, text string")
+    hits = contamination.benchmark_hits(table(spark, [(1, f"{leak} " * 2000)]), bench).collect()
+    assert [len(r.spans) for r in hits] == [60_000]
+
+
 def test_benchmark_hits_of_empty_tables(spark):
     docs, bench = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "item_id long, text string")
     assert contamination.benchmark_hits(docs, bench).collect() == []
@@ -216,17 +241,18 @@ def test_boilerplate_is_what_enough_sites_share(spark):
     texts = {r.doc_id: r.text for r in got.collect()}
     for doc, text, *_ in rows[:200]:
         assert texts[doc] == "\n".join(x for x in text.split("\n") if x.strip().lower() not in ("on every page", "on ten sites"))
-    assert texts[300] == "on every page\non ten sites" and texts[900] is None and texts[902] == " \n\t"
+    assert texts[300] == "" and texts[900] is None and texts[902] == " \n\t"
     assert boilerplate.without_boilerplate(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
 def test_boilerplate_is_cut_from_pages_with_little_else_but_copies_stay(spark):
-    notice, article = prose(90, 30, 30), prose(91, 100)
+    notice, menu, article = prose(90, 30, 30), prose(92, 40, 5), prose(91, 100)
     rows = [(i, f"{notice}\n{prose(i, 60)}", None, f"s{i}", None) for i in range(12)]
     rows += [(100 + i, f"{notice}\nown {i}", None, f"s{i}", None) for i in range(12)]
-    rows += [(200 + i, f"{notice}\n{article}\ncopy {i // 2}", None, f"s{i}", None) for i in range(24)]
+    rows += [(200 + i, f"{notice}\n{article}\ncopy {i // 12}", None, f"s{i}", None) for i in range(24)]
+    rows += [(300 + i, f"{menu}\none more {i}", None, f"s{i}", None) for i in range(200)]
     texts = {r.doc_id: r.text for r in boilerplate.without_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert texts == {i: text.removeprefix(notice + "\n") for i, text, *_ in rows}
+    assert texts == {i: text.removeprefix(notice + "\n").removeprefix(menu + "\n") for i, text, *_ in rows}
 
 
 SOUNDS = {"aa": "ka to mi ra su no".split(), "bb": "gren schö falt wick brum".split(), "cc": "elle oix étu ament que".split()}
