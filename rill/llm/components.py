@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from rill.llm.held import held
 
+#: Links that one task handles.
+TASK_LINKS = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node.
@@ -26,15 +29,16 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .where(a.isNotNull() & b.isNotNull() & (a != b)).distinct())
     before = None
     while (now := _signature(pairs)) != before:
-        before = now
+        before, tasks = now, 1 + now[0] // TASK_LINKS
+        pairs = pairs.coalesce(tasks)  # few links in many partitions would leave as many small files for each shuffle
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).coalesce(tasks)
         large = (both.join(lowest, "u").where(F.col("v") > F.col("u"))
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct().coalesce(tasks))
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         rest = (large.join(lowest, "u").where(F.col("v") != F.col("m"))
                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
-        pairs = held(rest.unionByName(lowest.withColumnRenamed("m", "v")).distinct())
+        pairs = held(rest.unionByName(lowest.withColumnRenamed("m", "v")).coalesce(tasks).distinct().coalesce(tasks))
     return pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
 
 
