@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rill.streaming.jobs import shared_root
+from rill.streaming.jobs import Run, shared_root
 
-#: Rows up to which one side of a join is sent to every executor: narrow ones, and ones that hold a list.
-BROADCAST_ROWS, BROADCAST_LISTS = 1_000_000, 100_000
+#: Rows up to which one side of a join is sent to every executor: single numbers, narrow ones, ones with a list, ones with texts.
+BROADCAST_NUMBERS, BROADCAST_ROWS, BROADCAST_LISTS, BROADCAST_TEXTS = 4_000_000, 1_000_000, 100_000, 10_000
 
 
 def held(df: DataFrame) -> DataFrame:
@@ -17,6 +17,13 @@ def held(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as Parquet in the shared folder: for tables of very many rows, which take less room so."""
+    path = Run(df.sparkSession, "tables").output()
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def sized(small: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``small`` marked for broadcast when it has at most ``rows`` rows, else unchanged.
 

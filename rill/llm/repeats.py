@@ -13,17 +13,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rill.llm.held import BROADCAST_LISTS, held, sized
+from rill.llm.held import BROADCAST_LISTS, BROADCAST_NUMBERS, BROADCAST_TEXTS, held, sized, stored
 from rill.sources.tables import read_table
 
 #: Repeats of fewer words are left alone.
 LEAST_WORDS = 25
 #: Words from which on a sentence, or a few short ones in a row, are looked up.
-UNIT_WORDS = 8
+UNIT_WORDS = 12
 #: Sentences of more words are looked up in parts, cut after words whose checksum is a multiple of this.
 PART_WORDS = 32
 #: Characters on each side of a first occurrence that a repeat is compared with.
-AROUND = 600
+AROUND = 400
 
 _SENTENCE = re.compile(r"\w[^.!?\n。]*")
 _WORD = re.compile(r"\w+")
@@ -59,26 +59,25 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key: str
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("print"), F.col(text).alias("text"),
                        F.col(rank or key).alias("rank"))
     order = docs.schema[rank or key].dataType.simpleString()
-    units = held(rows.where("text is not null").mapInArrow(
-        _units, f"id {kind}, print long, rank {order}, start int, end int, digest binary"))
+    units = stored(rows.where("text is not null").mapInArrow(
+        _units, f"id {kind}, print long, rank {order}, start int, end int, digest long"))
     again = held(units.groupBy("digest").count().where("count > 1").select("digest"))
-    units = held(units.join(sized(again), "digest", "left_semi"))
+    units = stored(units.join(sized(again, BROADCAST_NUMBERS), "digest", "left_semi"))
     place = F.struct(F.col("rank").isNull().alias("no_rank"), "rank", F.col("id").isNull().alias("no_id"), "id",
                      "start", "print", "end")
     firsts = units.groupBy("digest").agg(F.min(place).alias("first"))
-    found = held(_repeats(units.join(sized(held(firsts)), "digest").where(place != F.col("first"))))
+    found = held(_repeats(units.join(sized(held(firsts), BROADCAST_LISTS), "digest").where(place != F.col("first"))))
     from_first = ["kept_in", "first_print", "first_start", "first_end"]
     around = held(_surroundings(rows, found.where("open").select(from_first).distinct()))
     same_first = [found[c].eqNullSafe(around[c]) for c in from_first]
-    found = held(found.join(sized(around, BROADCAST_LISTS), same_first, "left").groupBy("id", "print").agg(F.array_sort(F.collect_list(
-        F.struct("start", "end", F.lower(F.hex("digest")).alias("digest"), found["kept_in"], "least", "before", "after"))).alias("found")))
+    found = held(found.join(sized(around, BROADCAST_TEXTS), same_first, "left").groupBy("id", "print").agg(F.array_sort(F.collect_list(
+        F.struct("start", "end", F.lower(F.lpad(F.hex("digest"), 16, "0")).alias("digest"), found["kept_in"], "least", "before", "after"))).alias("found")))
     found = found.select(F.col("id").alias("_id"), F.col("print").alias("_print"), "found")
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))
-    spans = _cuts(kind, least_words)("text", "found")
-    whole = F.struct("text", F.array().cast(f"array<{_span(kind)}>").alias("removed"))
-    return (rows.join(sized(found, BROADCAST_LISTS), same, "left")
-            .withColumn("rest", F.when(F.col("found").isNull(), whole).otherwise(spans))
-            .select(F.col("id").alias(key), "rest.text", "rest.removed"))
+    ids = sized(found.select("_id", "_print"))  # so that no other text is shuffled
+    cut = rows.join(ids, same, "left_semi").join(sized(found, BROADCAST_TEXTS), same).withColumn("rest", _cuts(kind, least_words)("text", "found"))
+    return cut.select(F.col("id").alias(key), "rest.text", "rest.removed").union(rows.join(ids, same, "left_anti").select(
+        F.col("id").alias(key), "text", F.array().cast(f"array<{_span(kind)}>").alias("removed")))
 
 
 def _repeats(matches: DataFrame) -> DataFrame:
@@ -113,7 +112,7 @@ def _surroundings(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     """``firsts`` with the text ``before`` and ``after`` each first occurrence."""
     same = F.col("id").eqNullSafe(F.col("kept_in")) & (F.col("print") == F.col("first_print"))
     from_char = F.greatest(F.col("first_start") - AROUND, F.lit(0))
-    return rows.join(sized(held(firsts)), same).select(
+    return rows.join(sized(held(firsts), BROADCAST_LISTS), same).select(
         *firsts.columns, F.substring("text", from_char + 1, F.col("first_start") - from_char).alias("before"),
         F.substring("text", F.col("first_end") + 1, F.lit(AROUND)).alias("after")).dropDuplicates(firsts.columns)
 
@@ -127,10 +126,10 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 row.append(i)
                 start.append(first)
                 end.append(last)
-                digest.append(xxhash.xxh128_digest(words))
+                digest.append(xxhash.xxh3_64_intdigest(words) - 2**63)
         same = batch.select(["id", "print", "rank"]).take(pa.array(row, pa.int64()))
         yield pa.RecordBatch.from_arrays(
-            [*same.columns, pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(digest, pa.binary())],
+            [*same.columns, pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(digest, pa.int64())],
             ["id", "print", "rank", "start", "end", "digest"])
 
 
@@ -176,9 +175,6 @@ def _cuts(kind: str, least_words: int):
     def rest(text: pa.Array, found: pa.Array) -> pa.Array:
         out = []
         for value, units in zip(text, found, strict=True):
-            if not units.is_valid:
-                out.append(None)
-                continue
             whole, removed = value.as_py(), []
             for passage in _passages(whole, units.as_py()):
                 if len(_WORD.findall(whole, passage[0]["start"], passage[-1]["end"])) >= least_words:

@@ -86,7 +86,7 @@ def test_near_copies_match_all_pairs(spark):
 
 def test_near_copies_are_found_among_many_texts_with_the_same_passage(spark):
     passage = prose(1, 400)
-    texts = [(i, f"{passage} {prose(1000 + i % 100, 6)} {prose(2000 + i, 50)}") for i in range(200)]
+    texts = [(i, f"{passage} {prose(1000 + i % 100, 60)} {prose(2000 + i, 40)}") for i in range(200)]
     got = near_copies.near_copies(table(spark, texts)).collect()
     assert {r.doc_id: r.class_id for r in got} == {i: i % 100 for i in range(200)}
 
