@@ -119,15 +119,14 @@ def running_word_counts(spark: SparkSession, folder: str, run_id: str | None = N
 def word_batches_to_text(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Write each batch's words as text, one folder per batch second, one token per line.
 
-    Folders are ``batch_id=<micro-batch>/batch=<epoch second>``, so seconds
-    without input get none and rewriting a micro-batch replaces its folder.
+    Folders are ``batch=<epoch second>``. A second's lines may arrive in
+    several micro-batches; a second without input gets no folder.
     """
     run = Run(spark, "word_batches_to_text", run_id)
     words = X.tokens(lines_stream(spark, folder), "value", keep=[epoch_second("received_at").alias("batch")])
     root = run.output("text")
-    drain(sinks.batch_folder_sink(words.select("word", "batch"), root, fmt="text", partition_by=["batch"]),
-          run.checkpoint())
-    back = sinks.read_table(spark, root, "value STRING, batch BIGINT, batch_id BIGINT", fmt="text")
+    drain(sinks.value_folder_sink(words.select("word", "batch"), root, "batch", fmt="text"), run.checkpoint())
+    back = sinks.read_table(spark, root, "value STRING, batch BIGINT", fmt="text")
     return back.select(F.timestamp_seconds("batch").alias("batch_start"), F.col("value").alias("word"))
 
 

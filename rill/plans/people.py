@@ -186,13 +186,13 @@ def batch_name_reduce(spark: SparkSession, folder: str, run_id: str | None = Non
 def people_json_batches(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Write each batch of people as JSON lines, one folder per batch second.
 
-    Folders are ``batch_id=<micro-batch>/batch=<epoch second>``; rewriting
-    a micro-batch replaces its folder. Returns the rows read back.
+    Folders are ``batch=<epoch second>``, whatever micro-batches the people
+    came in. Returns the rows read back.
     """
     run = Run(spark, "people_json_batches", run_id)
     people = people_stream(spark, folder, keep=["modified_at"]).select(
         epoch_second("modified_at").alias("batch"), *R.PERSON_COLUMNS)
     root = run.output("json")
-    drain(sinks.batch_folder_sink(people, root, fmt="json", partition_by=["batch"]), run.checkpoint())
-    back = sinks.read_table(spark, root, PERSON_DDL + ", batch BIGINT, batch_id BIGINT", fmt="json")
+    drain(sinks.value_folder_sink(people, root, "batch", fmt="json"), run.checkpoint())
+    back = sinks.read_table(spark, root, PERSON_DDL + ", batch BIGINT", fmt="json")
     return back.select(F.timestamp_seconds("batch").alias("batch_start"), *R.PERSON_COLUMNS)

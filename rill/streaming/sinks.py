@@ -9,6 +9,8 @@ idempotent per micro-batch so that at-least-once delivery of
   exactly once;
 * per-batch sinks write ``<root>/batch_id=<n>`` with overwrite, so a retried
   batch replaces its own folder;
+* per-value sinks write ``<root>/<column>=<value>``, gathering the rows of one
+  value from all micro-batches that had some;
 * complete-mode sinks overwrite the result table with the whole aggregate.
 """
 
@@ -50,34 +52,50 @@ def batch_sink(df: DataFrame, fn: BatchFn, *, mode: str = "append") -> DataStrea
 
 
 def batch_folder_sink(df: DataFrame, root: str, *, fmt: str = "parquet",
-                      partition_by: Sequence[str] = (),
                       transform: Callable[[DataFrame], DataFrame] | None = None,
                       mode: str = "append") -> DataStreamWriter:
     """Write each micro-batch into its own folder ``<root>/batch_id=<n>``.
 
     Rewriting a batch replaces its folder. ``transform`` runs on the batch
-    as a static DataFrame first (for example a per-batch aggregate). With
-    ``partition_by`` the batch is hash-partitioned on those columns into
-    one partition per core, so each sub-folder is written by exactly one
-    task (one file per folder) and the sub-folders are written in parallel.
-    A partition value holding a large share of a batch is then written by
-    one task; that is the price of one file per folder.
+    as a static DataFrame first (for example a per-batch aggregate).
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        if partition_by:
-            # A fixed count: AQE may coalesce a by-column repartition of a small
-            # batch into one task, which then writes every folder alone.
-            out = out.repartition(spark_cores(out), *partition_by)
-        w = out.write.mode("overwrite").format(fmt)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.save(f"{root}/batch_id={batch_id}")
+        out.write.mode("overwrite").format(fmt).save(f"{root}/batch_id={batch_id}")
 
     return df.writeStream.outputMode(mode).foreachBatch(write)
 
 
+def value_folder_sink(df: DataFrame, root: str, column: str, *, fmt: str = "parquet") -> DataStreamWriter:
+    """Write the rows of each value of ``column`` into one folder, however many micro-batches they come in."""
+    return df.writeStream.foreachBatch(lambda batch, batch_id: write_value_folders(batch, batch_id, root, column, fmt=fmt))
+
+
+def write_value_folders(batch: DataFrame, batch_id: int, root: str, column: str, *, fmt: str = "parquet") -> None:
+    """Bring the folders ``<root>/<column>=<value>`` of the values in ``batch`` up to date.
+
+    Every micro-batch is kept in a hidden folder under ``root``. A folder is
+    written anew from all micro-batches that have its value, so a late row
+    joins those written before, and a micro-batch that is written again
+    replaces what it left. Each folder has one file, written by one task;
+    the folders are dealt to one task per core. Other folders stay as they are.
+    """
+    kept = f"{root}/_micro_batches"
+    batch.write.mode("overwrite").parquet(f"{kept}/micro_batch={batch_id}")
+    schema = T.StructType([*batch.schema.fields, T.StructField("micro_batch", T.LongType())])
+    rows = batch.sparkSession.read.schema(schema).parquet(kept).where(F.col("micro_batch") <= batch_id)
+    values = rows.where(F.col("micro_batch") == batch_id).select(F.col(column).alias("_value")).distinct()
+    low, high, any_row = values.agg(F.min("_value"), F.max("_value"), F.count(F.lit(1))).first()
+    if not any_row:
+        return
+    near = F.col(column).isNull() | F.col(column).between(low, high)  # skips files of other times
+    out = rows.where(near).join(values, F.col(column).eqNullSafe(F.col("_value")), "left_semi").select(batch.columns)
+    # A fixed number, as adaptive execution may fold a small batch into one task, which then writes every folder alone.
+    (out.repartition(spark_cores(out), column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).format(fmt).save(root))
+
+
 def spark_cores(df: DataFrame) -> int:
     """The number of cores the session's executors offer."""
     return max(1, df.sparkSession.sparkContext.defaultParallelism)

@@ -16,6 +16,8 @@ import support
 from rill.operators import aggregates as A
 from rill.operators import joins
 from rill.plans import bands
+from rill.plans import people
+from rill.sources import files
 from rill.sources.tables import read_table
 from rill.streaming import sinks
 from rill.streaming.jobs import Run, drain
@@ -113,16 +115,77 @@ def test_running_aggregate_resumes_from_state(spark, tmp_path):
     assert run_once() == {"a": 3, "b": 1, None: 1}
 
 
-def test_batch_folder_rewrite_replaces_batch(spark, tmp_path):
+def test_one_folder_per_value_however_the_rows_arrive(spark, tmp_path):
+    schema = "second BIGINT, word STRING"
+    parts = [[(1, "a"), (2, "b")], [(2, "late"), (2, "late"), (3, "c"), (None, "d")], [(1, "later"), (None, "e")]]
+
+    def written(name, batches, again=()):
+        root = str(tmp_path / name)
+        for n, rows in [*enumerate(batches), *again]:
+            sinks.write_value_folders(spark.createDataFrame(rows, schema), n, root, "second", fmt="text")
+        assert {len(list(folder.glob("part-*"))) for folder in (tmp_path / name).glob("second=*")} == {1}
+        back = sinks.read_table(spark, root, "value STRING, second BIGINT", fmt="text")
+        return sorted((str(r.second), r.value) for r in back.collect())
+
+    want = sorted((str(second), word) for part in parts for second, word in part)
+    assert written("once", [sum(parts, [])]) == written("thrice", parts) == want
+    # A micro-batch that is written again after a failure replaces what it left.
+    assert written("retried", [*parts[:2], [(1, "half")]], [(2, parts[2])]) == want
+    assert written("empty", [parts[0], []]) == [("1", "a"), ("2", "b")]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_people_in_folders_are_those_of_their_second(spark, scale):
+    folder = support.folder(scale)
+    got = people.people_json_batches(spark, folder)
+    plain = lambda df: sorted(map(str, df.collect()))
+    assert plain(got.drop("batch_start")) == plain(people.people_decode(spark, folder).select(got.columns[1:]))
+    counts = people.batch_people_count(spark, folder)
+    assert plain(got.groupBy("batch_start").agg(F.count("*").alias(counts.columns[1]))) == plain(counts.where(F.col(counts.columns[1]) > 0))
+
+
+def test_batch_folder_sink_writes_a_folder_per_micro_batch(spark, tmp_path):
+    for n in range(2):
+        spark.createDataFrame([(n, "x")], "n INT, s STRING").coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("n INT, s STRING").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
     root = str(tmp_path / "out")
-    spark.createDataFrame([(1, "x"), (2, "y")], "n INT, s STRING").write.mode("overwrite") \
-        .parquet(f"{root}/batch_id=0")
-    # The same batch written again replaces its folder rather than adding to it.
-    spark.createDataFrame([(1, "x")], "n INT, s STRING").write.mode("overwrite").parquet(f"{root}/batch_id=0")
-    assert sinks.read_table(spark, root, "n INT, s STRING, batch_id INT").count() == 1
+    drain(sinks.batch_folder_sink(stream, root), str(tmp_path / "checkpoint"))
+    assert sinks.read_table(spark, root, "batch_id INT, n INT").count() == 2
+    assert {f.name for f in (tmp_path / "out").glob("batch_id=*")} == {"batch_id=0", "batch_id=1"}
     assert sinks.read_table(spark, str(tmp_path / "missing"), "n INT").count() == 0
 
 
+def test_broken_lines_of_landed_files_are_set_aside_with_their_file(spark, tmp_path):
+    """All files are made up for the test."""
+    lines = {"csv": ["MSFT,Jan 1 2000,39.81", "MSFT,soon,39.81", "IBM,Feb 1 2000,much", ""],
+             "json": ['{"company": "MSFT", "price": 39.81}', '{"company": "MSFT", "price": "much"}', '{"company": ', ""]}
+    schemas = {"csv": "company STRING, day DATE, price DOUBLE", "json": "company STRING, price DOUBLE"}
+    readers = {"csv": files.csv_stream, "json": files.json_lines_stream}
+    for kind, content in lines.items():
+        folder = tmp_path / kind
+        folder.mkdir()
+        (folder / "good").write_text(content[0] + "\n")
+        kept, rejected = str(tmp_path / f"{kind}-kept"), str(tmp_path / f"{kind}-rejected")
+
+        def run_once():
+            rows = readers[kind](spark, str(folder), schemas[kind])
+            drain(sinks.quarantine_sink(rows, F.col("corrupt").isNull(), kept, rejected, kept_columns=["company", "price"],
+                                        rejected_columns=["file_path", "corrupt"]), str(tmp_path / f"{kind}-checkpoint"))
+            bad = sinks.read_table(spark, rejected, "file_path STRING, corrupt STRING").collect()
+            return (sinks.read_table(spark, kept, "company STRING, price DOUBLE").collect(),
+                    sorted((os.path.basename(r.file_path), r.corrupt) for r in bad))
+
+        assert run_once() == ([("MSFT", 39.81)], [])
+        (folder / "mixed").write_text("\n".join(content))
+        assert run_once() == ([("MSFT", 39.81)] * 2, sorted(("mixed", x) for x in content[1:3]))
+
+    (tmp_path / "text").mkdir()
+    (tmp_path / "text" / "a").write_text("one\n\ntwo")
+    drain(sinks.append_sink(files.text_lines_stream(spark, str(tmp_path / "text")), str(tmp_path / "lines")), str(tmp_path / "lines-checkpoint"))
+    got = sinks.read_table(spark, str(tmp_path / "lines"), "value STRING, file_path STRING").collect()
+    assert sorted(r.value for r in got) == ["", "one", "two"] and {os.path.basename(r.file_path) for r in got} == {"a"}
+
+
 def test_keyed_table_latest_row_wins(spark, tmp_path):
     store = KeyedTable(spark, str(tmp_path / "store"), ["name"], bucket_rows=1, order="seq")
     store.create(spark.createDataFrame([("a", 1, None), ("b", 2, None)], "name STRING, hp INT, seq BIGINT"))
