@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rill.llm.held import BROADCAST_LISTS, BROADCAST_NUMBERS, BROADCAST_TEXTS, held, sized, stored
+from rill.llm.held import BROADCAST_LISTS, BROADCAST_NUMBERS, BROADCAST_TEXTS, held, removed, sized, stored
 from rill.sources.tables import read_table
 
 #: Repeats of fewer words are left alone.
@@ -24,6 +24,8 @@ UNIT_WORDS = 12
 PART_WORDS = 32
 #: Characters on each side of a first occurrence that a repeat is compared with.
 AROUND = 400
+#: Texts that a task has taken apart in Python at a time.
+TEXTS_AT_ONCE = 500
 
 _SENTENCE = re.compile(r"\w[^.!?\n。]*")
 _WORD = re.compile(r"\w+")
@@ -57,16 +59,18 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key: str
     """
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("print"), F.col(text).alias("text"),
-                       F.col(rank or key).alias("rank"))
-    order = docs.schema[rank or key].dataType.simpleString()
-    units = stored(rows.where("text is not null").mapInArrow(
-        _units, f"id {kind}, print long, rank {order}, start int, end int, digest long"))
-    again = held(units.groupBy("digest").count().where("count > 1").select("digest"))
-    units = stored(units.join(sized(again, BROADCAST_NUMBERS), "digest", "left_semi"))
-    place = F.struct(F.col("rank").isNull().alias("no_rank"), "rank", F.col("id").isNull().alias("no_id"), "id",
-                     "start", "print", "end")
+                       *[F.col(c).alias("rank") for c in [rank] if c])
+    order = f", rank {docs.schema[rank].dataType.simpleString()}" if rank else ""
+    every = stored(rows.where("text is not null").mapInArrow(
+        _units, f"id {kind}, print long{order}, start int, end int, digest long"))
+    again = held(every.groupBy("digest").count().where("count > 1").select("digest"))
+    units = stored(every.join(sized(again, BROADCAST_NUMBERS), "digest", "left_semi"))
+    removed(every)
+    first_by = [F.col("rank").isNull().alias("no_rank"), F.col("rank")] if rank else []
+    place = F.struct(*first_by, F.col("id").isNull().alias("no_id"), "id", "start", "print", "end")
     firsts = units.groupBy("digest").agg(F.min(place).alias("first"))
     found = held(_repeats(units.join(sized(held(firsts), BROADCAST_LISTS), "digest").where(place != F.col("first"))))
+    removed(units)
     from_first = ["kept_in", "first_print", "first_start", "first_end"]
     around = held(_surroundings(rows, found.where("open").select(from_first).distinct()))
     same_first = [found[c].eqNullSafe(around[c]) for c in from_first]
@@ -75,8 +79,9 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key: str
     found = found.select(F.col("id").alias("_id"), F.col("print").alias("_print"), "found")
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))
     ids = sized(found.select("_id", "_print"))  # so that no other text is shuffled
-    cut = rows.join(ids, same, "left_semi").join(sized(found, BROADCAST_TEXTS), same).withColumn("rest", _cuts(kind, least_words)("text", "found"))
-    return cut.select(F.col("id").alias(key), "rest.text", "rest.removed").union(rows.join(ids, same, "left_anti").select(
+    cut = rows.join(ids, same, "left_semi").join(sized(found, BROADCAST_TEXTS), same).select("id", "text", "found").mapInArrow(
+        _cuts(least_words), f"id {kind}, text string, removed array<{_span(kind)}>")
+    return cut.withColumnRenamed("id", key).union(rows.join(ids, same, "left_anti").select(
         F.col("id").alias(key), "text", F.array().cast(f"array<{_span(kind)}>").alias("removed")))
 
 
@@ -117,9 +122,16 @@ def _surroundings(rows: DataFrame, firsts: DataFrame) -> DataFrame:
         F.substring("text", F.col("first_end") + 1, F.lit(AROUND)).alias("after")).dropDuplicates(firsts.columns)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``TEXTS_AT_ONCE`` at most, to hold few texts as Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Place and digest of the shortest run of whole sentences with enough words, from each sentence on."""
-    for batch in batches:
+    for batch in _parts(batches):
         row, start, end, digest = [], [], [], []
         for i, value in enumerate(batch["text"]):
             for first, last, words in _runs(value.as_py()):
@@ -127,10 +139,10 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 start.append(first)
                 end.append(last)
                 digest.append(xxhash.xxh3_64_intdigest(words) - 2**63)
-        same = batch.select(["id", "print", "rank"]).take(pa.array(row, pa.int64()))
+        same = batch.select([c for c in batch.schema.names if c != "text"]).take(pa.array(row, pa.int64()))
         yield pa.RecordBatch.from_arrays(
             [*same.columns, pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(digest, pa.int64())],
-            ["id", "print", "rank", "start", "end", "digest"])
+            [*same.schema.names, "start", "end", "digest"])
 
 
 def _runs(text: str) -> Iterator[tuple[int, int, str]]:
@@ -168,26 +180,28 @@ def _span(kind: str) -> str:
     return f"struct<start:int,length:int,digest:string,kept_in:{kind}>"
 
 
-def _cuts(kind: str, least_words: int):
-    """A function of a text and its repeated units: the text without its repeated passages, and their places."""
-
-    @F.arrow_udf(f"struct<text:string,removed:array<{_span(kind)}>>")
-    def rest(text: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for value, units in zip(text, found, strict=True):
-            whole, removed = value.as_py(), []
-            for passage in _passages(whole, units.as_py()):
-                if len(_WORD.findall(whole, passage[0]["start"], passage[-1]["end"])) >= least_words:
-                    removed += passage
-            ends = [0, *(x["end"] for x in removed)]
-            starts = [*(x["start"] for x in removed), len(whole)]
-            out.append({"text": "".join(whole[a:b] for a, b in zip(ends, starts, strict=True)),
-                        "removed": [{"start": x["start"], "length": x["end"] - x["start"], "digest": x["digest"],
-                                     "kept_in": x["kept_in"]} for x in removed]})
-        return pa.array(out, pa.struct([("text", pa.string()), ("removed", pa.list_(pa.struct(
-            [("start", pa.int32()), ("length", pa.int32()), ("digest", pa.string()), ("kept_in", found.type.value_type.field("kept_in").type)])))]))
-
-    return rest
+def _cuts(least_words: int):
+    """A function of texts and their repeated units: the texts without their repeated passages, and the places of these."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _parts(batches):
+            texts, places = [], []
+            for value, units in zip(batch["text"], batch["found"], strict=True):
+                whole, removed = value.as_py(), []
+                for passage in _passages(whole, units.as_py()):
+                    if len(_WORD.findall(whole, passage[0]["start"], passage[-1]["end"])) >= least_words:
+                        removed += passage
+                ends = [0, *(x["end"] for x in removed)]
+                starts = [*(x["start"] for x in removed), len(whole)]
+                texts.append("".join(whole[a:b] for a, b in zip(ends, starts, strict=True)))
+                places.append([{"start": x["start"], "length": x["end"] - x["start"], "digest": x["digest"],
+                                "kept_in": x["kept_in"]} for x in removed])
+            span = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("digest", pa.string()),
+                              ("kept_in", batch["found"].type.value_type.field("kept_in").type)])
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(texts, pa.string()), pa.array(places, pa.list_(span))],
+                                             ["id", "text", "removed"])
+
+    return cut
 
 
 def _passages(text: str, units: list[dict]) -> Iterator[list[dict]]:
