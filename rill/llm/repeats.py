@@ -117,7 +117,9 @@ def _surroundings(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     """``firsts`` with the text ``before`` and ``after`` each first occurrence."""
     same = F.col("id").eqNullSafe(F.col("kept_in")) & (F.col("print") == F.col("first_print"))
     from_char = F.greatest(F.col("first_start") - AROUND, F.lit(0))
-    return rows.join(sized(held(firsts), BROADCAST_LISTS), same).select(
+    firsts = held(firsts)
+    ids = sized(firsts.select("kept_in", "first_print").distinct())  # so that no other text is shuffled
+    return rows.join(ids, same, "left_semi").join(sized(firsts), same).select(
         *firsts.columns, F.substring("text", from_char + 1, F.col("first_start") - from_char).alias("before"),
         F.substring("text", F.col("first_end") + 1, F.lit(AROUND)).alias("after")).dropDuplicates(firsts.columns)
 
