@@ -287,3 +287,21 @@ def test_languages_without_labels_or_rows(spark):
     assert [r.language for r in languages.identify(table(spark, [(1, "some text")]), model).collect()] == [languages.UNKNOWN]
     trained = languages.fit(table(spark, [(1, prose(1))]))
     assert languages.identify(empty, trained, declared="lang", host="source").collect() == []
+
+
+def test_page_addresses_and_markup_decide_where_the_text_cannot(spark, tmp_path):
+    # Made-up languages that share one phrase, and made-up pages.
+    words = {"aa": "kavola mituro senapi", "bb": "brixt gwundh skelf"}
+    both = "omen delar omen delar"
+    docs = [(f"{own} {both} {i}", lang) for lang, own in words.items() for i in range(40)]
+    spark.createDataFrame(docs, "text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    page = "<html lang='{0}'><script>{2}</script><body><p>{1}</p></body></html>"
+    pages = [(f"https://www.site.{lang}/{i}", page.format(lang, own, words["aa"] * 9)) for lang, own in words.items() for i in range(40)]
+    pages += [(f"https://www.site.{lang}:80/same", page.format(lang, both, "")) for lang in words]
+    pages += [("https://www.site.aa/other", page.format("aa", words["bb"] * 3, "")), ("https://www.site.aa/none", None), (None, "<p> </p>")]
+    spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string").write.parquet(
+        str(tmp_path / "pages.parquet"))
+    got = {r.page_id: r for r in languages.page_languages(spark, str(tmp_path)).collect()}
+    assert len(got) == len(pages)
+    assert [got[i].language for i in range(85)] == ["aa"] * 40 + ["bb"] * 40 + ["aa", "bb", "bb"] + [languages.UNKNOWN] * 2
+    assert (got[81].host, got[81].declared) == ("www.site.bb", "bb")
