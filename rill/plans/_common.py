@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -36,7 +36,8 @@ def empty(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
 
 
 def run_per_batch(run: Run, df: DataFrame, agg, keys: Sequence[str], counts: Sequence[str],
-                  schema: T.StructType | str, *, name: str = "partials") -> DataFrame:
+                  schema: T.StructType | str, *, name: str = "partials",
+                  total: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Aggregate each micro-batch on its own, then add the partials per key.
 
     ``agg`` turns one micro-batch (a static DataFrame) into partial counts by
@@ -44,13 +45,15 @@ def run_per_batch(run: Run, df: DataFrame, agg, keys: Sequence[str], counts: Seq
     batch replaces them; no state is kept between batches. The result adds
     the partials of equal keys, which covers a data-defined batch (say, one
     second of arrivals) that reached the job in several micro-batches.
+    ``total`` joins the partials of equal keys where adding isn't right.
     """
     from rill.operators.aggregates import sum_partials
 
     root = run.output(name)
     drain(sinks.batch_folder_sink(df, root, transform=agg), run.checkpoint(name))
     partials = sinks.read_table(run.spark, root, schema)
-    return sum_partials(partials, keys, counts).select(*[f.name for f in _struct(schema).fields])
+    whole = total(partials) if total else sum_partials(partials, keys, counts)
+    return whole.select(*[f.name for f in _struct(schema).fields])
 
 
 def _struct(schema: T.StructType | str) -> T.StructType:

@@ -9,8 +9,9 @@ and delivers to its sink; the function returns the sink's content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rill.functions.json import parse
 from rill.operators import aggregates as A
@@ -80,6 +81,14 @@ UNION ALL
 SELECT Name, Horsepower FROM car_registry WHERE Name NOT IN (SELECT Name FROM latest)
 """
 
+CAR_CATALOG_SQL = f"""
+SELECT lower(trim(Name, ' ')) AS Name, count(*) AS n_records,
+       {", ".join(f"""arg_max({k}, (modified_at, file_name, line_no)) FILTER ({f"trim({k}, ' ') <> ''" if k in ("Year", "Origin")
+                      else f"{k} IS NOT NULL"}) AS {k}""" for k, _ in Q.CAR_FIELDS[1:])}
+FROM (SELECT modified_at, file_name, line_no, {Q.json_columns("line", Q.CAR_FIELDS)} FROM car_lines WHERE {Q.not_blank("line")})
+WHERE trim(Name, ' ') <> '' GROUP BY lower(trim(Name, ' '))
+"""
+
 
 def car_stream(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     """Decoded cars as a stream."""
@@ -147,6 +156,26 @@ def cars_per_origin_window(spark: SparkSession, folder: str, length: str = "1 da
     return sinks.read_table(spark, run.output(), "window_start TIMESTAMP, window_end TIMESTAMP, Origin STRING, count BIGINT")
 
 
+def car_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One entry per car model, each field with the latest value that is known for it.
+
+    Names that differ in case or surrounding spaces only are one model.
+    Null and blank text are not known values. Every field is reduced before
+    the shuffle, so a model with most of the records costs a row per task.
+    """
+    cars = R.decode_car_lines(read_table(spark, folder, "car_lines"), keep=LINE_KEYS)
+    order = F.struct("modified_at", "file_name", "line_no")
+
+    def latest(field: T.StructField) -> Column:
+        value = F.col(field.name)
+        known = F.trim(value) != "" if isinstance(field.dataType, T.StringType) else value.isNotNull()
+        return F.max_by(value, F.when(known, order)).alias(field.name)
+
+    fields = [f for f in R.CAR_SCHEMA.fields if f.name != "Name"]
+    return (cars.where("trim(Name) <> ''").groupBy(F.lower(F.trim("Name")).alias("model"))
+            .agg(F.count(F.lit(1)).alias("n_records"), *[latest(f) for f in fields]).withColumnRenamed("model", "Name"))
+
+
 def local_database(run: Run) -> str:
     """The URL of an embedded database in the run's folder, which only a session on a local master can use."""
     if not run.spark.sparkContext.master.startswith("local"):

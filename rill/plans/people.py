@@ -10,11 +10,13 @@ second (``batch_start``), the interval at which person files arrive.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.functions import completed_years, epoch_second, second_start
+from rill.operators import aggregates as A
 from rill.operators import records as R
 from rill.operators import transforms as X
 from rill.plans import _sql as Q
@@ -170,17 +172,22 @@ def batch_first_name_counts(spark: SparkSession, folder: str, run_id: str | None
                          "batch_start TIMESTAMP, firstName STRING, count BIGINT")
 
 
-def batch_name_reduce(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
-    """(firstName, 1) pairs summed by key within each one-second batch."""
+def batch_name_reduce(spark: SparkSession, folder: str, run_id: str | None = None, *,
+                      combine: Callable[[int, int], int] | None = None) -> DataFrame:
+    """(firstName, 1) pairs reduced by key within each one-second batch: summed, or joined by ``combine``."""
     run = Run(spark, "batch_name_reduce", run_id)
     pairs = people_stream(spark, folder, keep=["modified_at"]).select(
         second_start("modified_at").alias("batch_start"), "firstName", F.lit(1).alias("one"))
 
+    keys = ["batch_start", "firstName"]
+
     def agg(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("batch_start", "firstName").agg(F.sum("one").alias("total"))
+        if combine:
+            return A.combine_by_key(batch.withColumnRenamed("one", "total"), keys, "total", combine)
+        return batch.groupBy(*keys).agg(F.sum("one").alias("total"))
 
-    return run_per_batch(run, pairs, agg, ["batch_start", "firstName"], ["total"],
-                         "batch_start TIMESTAMP, firstName STRING, total BIGINT")
+    return run_per_batch(run, pairs, agg, keys, ["total"], "batch_start TIMESTAMP, firstName STRING, total BIGINT",
+                         total=combine and (lambda partials: A.combine_by_key(partials, keys, "total", combine)))
 
 
 def people_json_batches(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:

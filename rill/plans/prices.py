@@ -9,8 +9,13 @@ only lines whose date and price both read and quarantines the rest.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from typing import BinaryIO
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rill.operators import records as R
@@ -18,7 +23,7 @@ from rill.plans import _sql as Q
 from rill.plans._common import empty, run_append, run_complete
 from rill.sources.files import landed_after
 from rill.sources.tables import read_table, stream_table
-from rill.streaming import sinks
+from rill.streaming import partitions, sinks
 from rill.streaming.jobs import Run, Service, drain, run_every
 from rill.streaming.keyed import KeyedTable
 
@@ -66,6 +71,28 @@ SELECT company, month, close,
 FROM closes
 """
 
+_DAILY_PRICES_SQL = f"""
+SELECT company, date, value FROM ({_MARKED_PRICES_SQL}) WHERE strict
+QUALIFY row_number() OVER (PARTITION BY company, date ORDER BY modified_at DESC, file_name DESC, line_no DESC) = 1
+"""
+
+COMPANY_FILES_SQL = f"""
+SELECT company, row_number() OVER (PARTITION BY company ORDER BY date) AS line_no, date, value FROM ({_DAILY_PRICES_SQL})
+"""
+
+PRICE_DRAWDOWNS_SQL = f"""
+WITH falls AS (
+    SELECT *, max(value) OVER (PARTITION BY company ORDER BY date) AS high, 1 - value / high AS fall
+    FROM ({_DAILY_PRICES_SQL}) WHERE value > 0),
+lows AS (SELECT company, date AS low_date, high, fall FROM falls
+         QUALIFY row_number() OVER (PARTITION BY company ORDER BY fall DESC, date) = 1)
+SELECT company, l.fall AS max_fall,
+       max(f.date) FILTER (l.fall > 0 AND f.date <= low_date AND f.value = l.high) AS high_date,
+       max(low_date) FILTER (l.fall > 0) AS low_date,
+       min(f.date) FILTER (l.fall > 0 AND f.date > low_date AND f.value >= l.high) AS recovered_date
+FROM falls f JOIN lows l USING (company) GROUP BY company, l.fall
+"""
+
 
 def price_stream(spark: SparkSession, folder: str) -> DataFrame:
     return R.decode_price_lines(stream_table(spark, folder, "price_lines"))
@@ -162,3 +189,60 @@ def price_monthly_changes(spark: SparkSession, folder: str) -> DataFrame:
         F.max_by("value", F.struct("date", *keep)).alias("close"))
     before = F.lag("close").over(Window.partitionBy("company").orderBy("month"))
     return closes.withColumn("change", F.col("close") / F.nullif(before, F.lit(0.0)) - 1)
+
+
+def daily_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """One price per company and date: of several lines for a date, the one that landed last."""
+    keep = ["modified_at", "file_name", "line_no"]
+    marked = R.mark_price_lines(read_table(spark, folder, "price_lines"), keep=keep).where("strict")
+    return marked.groupBy("company", "date").agg(F.max_by("value", F.struct(*keep)).alias("value"))
+
+
+def price_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's deepest fall from an earlier high, the dates of both, and when the high was reached again.
+
+    A company has one row per date by then, so each is put in order by one
+    task however many lines it has.
+    """
+    company = Window.partitionBy("company")
+    falls = (daily_prices(spark, folder).where("value > 0")
+             .withColumn("high", F.max("value").over(company.orderBy("date")))
+             .withColumn("fall", 1 - F.col("value") / F.col("high")))
+    # The greatest fall, on its first date.
+    deepest = F.max(F.struct("fall", (-F.unix_date("date")).alias("day"), "date", "high")).over(company)
+    low = F.col("low.date")
+    fell = F.col("low.fall") > 0
+    return (falls.withColumn("low", deepest).groupBy("company", F.col("low.fall").alias("max_fall"))
+            .agg(F.max(F.when(fell & (F.col("date") <= low) & (F.col("value") == F.col("low.high")), F.col("date"))).alias("high_date"),
+                 F.max(F.when(fell, low)).alias("low_date"),
+                 F.min(F.when(fell & (F.col("date") > low) & (F.col("value") >= F.col("low.high")), F.col("date")))
+                 .alias("recovered_date")))
+
+
+def price_company_files(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write each company's prices to a CSV file of its own under ``path``, a line per date; return what the files hold.
+
+    Lines are ``company,Mmm d yyyy,price`` in order of date. All files
+    appear together when the last is done; until then, and if the job
+    fails, readers see those of the run before.
+    """
+    path = path or Run(spark, "price_company_files").output()
+    line = F.concat_ws(",", "company", F.date_format("date", "MMM d yyyy"), F.col("value").cast("string"))
+    lines = daily_prices(spark, folder).repartition("company").sortWithinPartitions("company", "date").select(
+        "company", line.alias("line"))
+    partitions.write_partitions(lines, path, _one_file_each)
+    files = partitions.published_files(spark, path)
+    lines = files.select(F.posexplode(F.split(F.rtrim("text", F.lit("\n")), "\n")).alias("place", "line"))
+    fields = F.split("line", ",")
+    return lines.select(fields[0].alias("company"), (F.col("place") + 1).alias("line_no"),
+                        F.to_date(fields[1], "MMM d yyyy").alias("date"), fields[2].cast("double").alias("value"))
+
+
+def _one_file_each(rows: Iterator[Row], create: Callable[[str], BinaryIO]) -> None:
+    """Write the lines of each company, which come together, to a file that is named after it."""
+    for company, lines in groupby(rows, lambda row: row.company):
+        # Names may be long or differ in case only, which some file systems don't tell apart.
+        digest = hashlib.sha256(company.encode()).hexdigest()[:16]
+        with create(f"{re.sub('[^A-Za-z0-9]+', '-', company)[:50]}-{digest}.csv") as out:
+            for row in lines:
+                out.write(f"{row.line}\n".encode())
