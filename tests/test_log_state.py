@@ -45,10 +45,10 @@ def test_outages_open_and_close_whatever_arrives_first(spark, tmp_path):
     def beats(node, *minutes):
         return [record(node, None, int(n), n, "ops.heartbeat") for n in minutes]
 
-    land(spark, tmp_path, "topic_records", beats(b"a", 0, 30, 60, 60) + beats(b"b", 10) + beats(b"c", 29.99), RECORDS)
-    assert outages() == {("b", 10, None), ("c", pytest.approx(29.99), None)}
+    land(spark, tmp_path, "topic_records", beats(b"a", 0, 30, 60, 60) + beats(b"b", 10) + beats(b"c", 29.5), RECORDS)
+    assert outages() == {("b", 10, None), ("c", 29.5, None)}
     land(spark, tmp_path, "topic_records", beats(b"b", 100, 39) + beats(None, 500), RECORDS)
-    assert outages() == {("a", 60, None), ("b", 39, 100), ("c", pytest.approx(29.99), None)}
+    assert outages() == {("a", 60, None), ("b", 39, 100), ("c", 29.5, None)}
 
 
 @pytest.mark.parametrize("together", [1, 7, 1000])
