@@ -126,7 +126,7 @@ def word_batches_to_text(spark: SparkSession, folder: str, run_id: str | None =
     words = X.tokens(lines_stream(spark, folder), "value", keep=[epoch_second("received_at").alias("batch")])
     root = run.output("text")
     drain(sinks.value_folder_sink(words.select("word", "batch"), root, "batch", fmt="text"), run.checkpoint())
-    back = sinks.read_table(spark, root, "value STRING, batch BIGINT", fmt="text")
+    back = sinks.read_value_text(spark, root, "batch", "BIGINT")
     return back.select(F.timestamp_seconds("batch").alias("batch_start"), F.col("value").alias("word"))
 
 

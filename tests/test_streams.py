@@ -7,6 +7,7 @@ what it has not delivered; a keyed store must keep the latest row per key.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -17,6 +18,7 @@ from rill.operators import aggregates as A
 from rill.operators import joins
 from rill.plans import bands
 from rill.plans import people
+from rill.plans.lines import word_batches_to_text
 from rill.sources import files
 from rill.sources.tables import read_table
 from rill.streaming import sinks
@@ -134,6 +136,15 @@ def test_one_folder_per_value_however_the_rows_arrive(spark, tmp_path):
     assert written("empty", [parts[0], []]) == [("1", "a"), ("2", "b")]
 
 
+def test_text_folders_are_read_in_a_task_per_core_however_many_they_are(spark, tmp_path):
+    start = dt.datetime(2024, 3, 1)
+    lines = [(start + dt.timedelta(seconds=n), "c", f"made up\r {n}") for n in range(600)]
+    support.land(spark, tmp_path, "text_lines", lines, "received_at timestamp, channel string, value string")
+    words = word_batches_to_text(spark, str(tmp_path))
+    assert words.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert sorted(map(tuple, words.collect())) == sorted((at, word) for at, _, line in lines for word in line.split(" "))
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_people_in_folders_are_those_of_their_second(spark, scale):
     folder = support.data_dir(scale)
