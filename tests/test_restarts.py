@@ -2,6 +2,7 @@
 
 import datetime as dt
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from rill.functions import decimal_number, lenient_int, strict_int, utf8_text
 from rill.functions import json as J
 from rill.plans import bands, cars, replay, topics
 from rill.plans.lines import short_lines
+from rill.streaming.batch_files import write_batch_file
 from rill.streaming.jobs import Run, run_continuous, run_every
 from rill.streaming.keyed import KeyedTable
 
@@ -54,6 +56,21 @@ def test_resumed_replay_delivers_each_row_once(spark, tmp_path):
         assert sorted(got) == [(i // 2, f"cars/{i // 2}.json") for i in range(6)]
 
 
+def test_replay_keeps_one_file_per_micro_batch(spark, tmp_path):
+    table = spark.createDataFrame([(f"cars/{i}.json", NOW + dt.timedelta(days=i), 1, "{}") for i in range(3)], CAR_LINES)
+    run = Run(spark, "replay", f"files-{tmp_path.name}", root=str(tmp_path))
+    out = Path(replay.replay_batches(spark, table, run, slice_by=["file_name"], order_by=["modified_at", "file_name"]))
+    assert sorted(f.parent.name for f in out.rglob("*") if f.is_file()) == ["batch=0", "batch=1", "batch=2"]
+
+
+def test_repeated_micro_batch_replaces_its_file(spark, tmp_path):
+    folder = str(tmp_path / "batch=7")
+    for lines in (["a", "b", None], ["c", None]):
+        rows = spark.createDataFrame([(NOW, line) for line in lines], "at timestamp, line string").repartition(2)
+        write_batch_file(rows, folder, 7)
+        assert {tuple(r) for r in spark.read.parquet(folder).collect()} == {(NOW, line, 7) for line in lines}
+
+
 def test_broken_off_merge_leaves_the_store_whole(spark, tmp_path, monkeypatch):
     store = KeyedTable(spark, str(tmp_path / "store"), ["name"], bucket_rows=5)
     store.create(spark.createDataFrame([(f"n{i}", i) for i in range(20)], "name string, n int"))
