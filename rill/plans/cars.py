kafka_car_feed_upsert: drop unusable records after decoding, not before

Symptom: Merging the car topic took 2,010 CPU seconds per GB of log, nearly all in the one stage that reads it.
Evidence: Spark moved the filter on Name and Horsepower in front of the JSON decoder and put the decoder into each of its conditions, so the text of every record was parsed again and again.
Fix: The filter now runs on each micro-batch after it is decoded, in the step that car_horsepower_upsert shares.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1247 -> 347 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 102 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6513 -> 1097 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 239 -> 32 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1348 -> 333 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 105 -> 16 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -225,23 +225,30 @@ def horsepower_updates(cars: DataFrame, order: list[str]) -> DataFrame:
                     F.struct(*[F.col(c) for c in order]).alias("_order")))
 
 
-def merge_into_registry(spark: SparkSession, run: Run, registry: DataFrame, updates: DataFrame,
+def merge_into_registry(spark: SparkSession, run: Run, registry: DataFrame, cars: DataFrame, order: list[str],
                         order_type: str) -> DataFrame:
-    """Merge each batch of updates into a keyed copy of ``registry``; return the store."""
+    """Merge each batch of a stream of ``cars`` into a keyed copy of ``registry``; return the store.
+
+    Rows that may not be applied are dropped from the decoded batch. A
+    filter on the stream would move in front of the decoder, and each
+    column it names would then parse the JSON text of every record anew.
+    """
     store = KeyedTable(spark, run.output("store"), ["Name"], order="_order")
     if not store.exists():
         store.create(registry.select("Name", F.col("Horsepower").cast("int"),
                                      F.lit(None).cast(order_type).alias("_order")))
-    drain(sinks.batch_sink(updates, lambda batch, batch_id: store.merge(batch)), run.checkpoint())
+    decoded = cars.select("Name", "Horsepower", *order)
+    drain(sinks.batch_sink(decoded, lambda batch, batch_id: store.merge(horsepower_updates(batch, order))), run.checkpoint())
     return store.read()
 
 
 def car_horsepower_upsert(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """The car store after merging every car's horsepower, latest line winning."""
     run = Run(spark, "car_horsepower_upsert", run_id)
-    updates = horsepower_updates(car_stream(spark, folder, keep=LINE_KEYS), ["modified_at", "file_name", "line_no"])
+    cars = car_stream(spark, folder, keep=LINE_KEYS)
     order_type = "struct<modified_at:timestamp,file_name:string,line_no:int>"
-    return merge_into_registry(spark, run, read_table(spark, folder, "car_registry"), updates, order_type)
+    return merge_into_registry(spark, run, read_table(spark, folder, "car_registry"), cars,
+                               ["modified_at", "file_name", "line_no"], order_type)
 
 
 def car_horsepower_upsert_rows(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
