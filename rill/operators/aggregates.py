batch_word_counts: count words in tasks sized by their text, and once

Symptom: Counting words per second spilled to disk wherever the rows of a file or of a micro-batch's counts were combined before a shuffle.
Evidence: Most words are new to their second, so a task held nearly every word of its file: 386 MB and 679 MB of spill on 54 million words (6 cores, 3 GB heap, 40 shuffle partitions). Adding up the finished counts of a single micro-batch shuffled them all again and spilled another 860 MB.
Fix: Lines are dealt out evenly by the size of their text before they are split into words, and counts that come from one micro-batch are not added up again.
Effect: at 1 GB of input CPU 1130 -> 740 s, shuffle 4.03 -> 2.91 GB, spill 1.65 -> 0.00 GB, read 0.79 -> 1.02 GB, longest task 45 -> 9 s, peak JVM execution memory of a task 839 -> 403 MB; at 6 GB of input CPU 6334 -> 3395 s, shuffle 22.59 -> 17.35 GB, spill 21.83 -> 0.07 GB, read 4.54 -> 5.99 GB, longest task 126 -> 24 s, peak JVM execution memory of a task 1443 -> 470 MB; with hot keys, at 1 GB of input CPU 1171 -> 767 s, shuffle 4.03 -> 2.91 GB, spill 1.65 -> 0.00 GB, read 0.79 -> 1.02 GB, longest task 44 -> 11 s, peak JVM execution memory of a task 839 -> 403 MB.

@@ -54,12 +54,16 @@ def per_batch(agg: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int
     return run
 
 
-def sum_partials(partials: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+def sum_partials(partials: DataFrame, keys: Sequence[str], counts: Sequence[str], batches: int | None = None) -> DataFrame:
     """Add up per-batch partial counts of the same keys.
 
     A data-defined batch (rows of the same second, say) may reach the job in
     several micro-batches; its final count is the sum of their partials.
+    ``batches`` says how many micro-batches they come from, if known: one
+    has a single row per key, so its partials are the sums.
     """
+    if batches == 1:
+        return partials.select(*keys, *[F.col(c).cast("long").alias(c) for c in counts])
     return partials.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
 
 

@@ -52,7 +52,7 @@ def run_per_batch(run: Run, df: DataFrame, agg, keys: Sequence[str], counts: Seq
     root = run.output(name)
     drain(sinks.batch_folder_sink(df, root, transform=agg), run.checkpoint(name))
     partials = sinks.read_table(run.spark, root, schema)
-    whole = total(partials) if total else sum_partials(partials, keys, counts)
+    whole = total(partials) if total else sum_partials(partials, keys, counts, sinks.count_batch_folders(run.spark, root))
     return whole.select(*[f.name for f in _struct(schema).fields])
 
 

@@ -24,6 +24,9 @@ from rill.streaming.keyed import KeyedTable
 from rill.streaming.topics import topic_sink
 
 
+#: Text that a task splits into words and counts.
+TASK_BYTES = 8 << 20
+
 # DuckDB statements of what the jobs return, over the input tables as views.
 SHORT_LINES_SQL = "SELECT value FROM text_lines WHERE length(value) <= 5"
 
@@ -133,16 +136,25 @@ def word_batches_to_text(spark: SparkSession, folder: str, run_id: str | None =
 def batch_word_counts(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Count of each non-empty word within each one-second batch."""
     run = Run(spark, "batch_word_counts", run_id)
-    words = X.tokens(lines_stream(spark, folder), "value", drop_empty=True,
-                     keep=[second_start("received_at").alias("batch_start")])
 
     def agg(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
+        words = X.tokens(_spread(batch), "value", drop_empty=True, keep=[second_start("received_at").alias("batch_start")])
+        return words.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
 
-    return run_per_batch(run, words, agg, ["batch_start", "word"], ["count"],
+    return run_per_batch(run, lines_stream(spark, folder).select("received_at", "value"), agg, ["batch_start", "word"], ["count"],
                          "batch_start TIMESTAMP, word STRING, count BIGINT")
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """``lines`` in as many partitions as their text calls for.
+
+    A small file can hold very many words. Most are new to their second, so
+    a task that counts the words of a file holds nearly all of them.
+    """
+    tasks = -(-(lines.agg(F.sum(F.octet_length("value"))).first()[0] or 0) // TASK_BYTES)
+    return lines.repartition(tasks) if tasks > lines.rdd.getNumPartitions() else lines
+
+
 def lines_upper_to_kafka(spark: SparkSession, folder: str, *, topic: str = "lines-upper",
                          bootstrap_servers: str | None = None, run_id: str | None = None) -> DataFrame:
     """Publish every line upper-cased (full Unicode rules) with a null key."""

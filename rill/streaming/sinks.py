@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from rill.sources.tables import hadoop_path
 from rill.streaming.text_folders import read_text_folders, write_text_folders
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -69,6 +70,12 @@ def batch_folder_sink(df: DataFrame, root: str, *, fmt: str = "parquet",
     return df.writeStream.outputMode(mode).foreachBatch(write)
 
 
+def count_batch_folders(spark: SparkSession, root: str) -> int:
+    """The number of micro-batches that :func:`batch_folder_sink` has written under ``root``."""
+    files, folder = hadoop_path(spark, root)
+    return sum(s.getPath().getName().startswith("batch_id=") for s in files.listStatus(folder)) if files.exists(folder) else 0
+
+
 def value_folder_sink(df: DataFrame, root: str, column: str, *, fmt: str = "parquet") -> DataStreamWriter:
     """Write the rows of each value of ``column`` into one folder, however many micro-batches they come in."""
     return df.writeStream.foreachBatch(lambda batch, batch_id: write_value_folders(batch, batch_id, root, column, fmt=fmt))

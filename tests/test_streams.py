@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ import support
 from rill.operators import aggregates as A
 from rill.operators import joins
 from rill.plans import bands
+from rill.plans import lines
 from rill.plans import people
 from rill.plans.lines import word_batches_to_text
 from rill.sources import files
@@ -145,6 +147,32 @@ def test_text_folders_are_read_in_a_task_per_core_however_many_they_are(spark, t
     assert sorted(map(tuple, words.collect())) == sorted((at, word) for at, _, line in lines for word in line.split(" "))
 
 
+def test_words_are_counted_in_as_many_tasks_as_their_text_calls_for(spark, tmp_path, monkeypatch):
+    tasks, tokens = [], lines.X.tokens
+    monkeypatch.setattr(lines.X, "tokens", lambda df, *a, **k: tasks.append(df.rdd.getNumPartitions()) or tokens(df, *a, **k))
+    monkeypatch.setattr(lines, "TASK_BYTES", 100, raising=False)
+    start, run = dt.datetime(2024, 3, 1), f"words-{tmp_path.name}"
+    # Made-up lines; most came in one second.
+    first = [(start + dt.timedelta(seconds=max(0, n - 150)), "c", f"w{n % 3}  w{n % 50} ") for n in range(200)]
+    odd = [(start, "c", text) for text in ("", "   ", None, "w1", "w1")]
+
+    def counted(rows):
+        support.land(spark, tmp_path, "text_lines", rows, "received_at timestamp, channel string, value string")
+        return lines.batch_word_counts(spark, str(tmp_path), run_id=run)
+
+    def want(rows):
+        return Counter((at, word) for at, _, text in rows for word in (text or "").split(" ") if word)
+
+    once = counted(first)
+    assert tasks == [-(-sum(len(text) for _, _, text in first) // 100)]
+    assert "Exchange" not in once._jdf.queryExecution().executedPlan().toString()  # one micro-batch: nothing to add up
+    assert {(r.batch_start, r.word): r["count"] for r in once.collect()} == want(first)
+    # More lines of the same seconds in a second micro-batch.
+    again = counted(odd + first[:160]).collect()
+    assert {(r.batch_start, r.word): r["count"] for r in again} == want(first + odd + first[:160])
+    assert len(again) == len(want(first))
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_people_in_folders_are_those_of_their_second(spark, scale):
     folder = support.data_dir(scale)
